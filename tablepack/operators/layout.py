@@ -29,6 +29,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablepack.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 GIB = 1 << 30
 
 _UNBOUNDED = Window.unboundedPreceding

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Spark 4 only accepts a short list of charsets in encode/decode; GBK needs
@@ -49,14 +50,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tablepack/{label}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be opened by Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
 
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path and os.path.isabs(path)
+    Pandas UDFs defined in this package then run on executors whether or not
+    the package is installed there.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
