@@ -207,17 +207,25 @@ def export_joined_wide_table(spark: SparkSession, root: str, job_id: int = 1003,
 BATCH_SCHEMA = "job_id bigint, interface_name string, status string, retry int, n_rows bigint, ok boolean"
 
 
-def nightly_export_batch(spark: SparkSession, root: str, period: str = "20241215") -> DataFrame:
-    """Every stored job for one night, in id order; a failure never stops the rest."""
+def nightly_export_batch(spark: SparkSession, root: str, period: str = "20241215", workers: int = 8) -> DataFrame:
+    """Every stored job for one night; a failure never stops the rest.
+
+    Jobs writing to the same folder run in id order, so two ids sharing an
+    interface get consecutive retries; other jobs run concurrently.
+    """
     estate = Estate(spark, root, label="nightly")
-    rows = []
-    for job in ex.load_jobs(estate.jobs_df):
-        job_period = period_for(job.table_name, period)
-        try:
-            outcome = estate.run(job.id, job_period, raise_on_mismatch=False)
-            rows.append((job.id, job.table_name, "written", outcome.retry, outcome.n_rows, outcome.ok))
-        except Exception:
-            rows.append((job.id, job.table_name, "failed", None, None, None))
+
+    def task(job: ex.ExportJob):
+        def run():
+            try:
+                o = estate.run(job.id, period_for(job.table_name, period), raise_on_mismatch=False)
+                return (job.id, job.table_name, "written", o.retry, o.n_rows, o.ok)
+            except Exception:
+                return (job.id, job.table_name, "failed", None, None, None)
+        return run
+
+    jobs = ex.load_jobs(estate.jobs_df)
+    rows = ex.run_grouped([(ex.rebase(j.location, estate.outbox), task(j)) for j in jobs], workers)
     return spark.createDataFrame(rows, BATCH_SCHEMA)
 
 
@@ -259,13 +267,18 @@ def rerun_failed_exports(spark: SparkSession, root: str) -> DataFrame:
     )
     owners = estate.jobs_df.groupBy(F.col("table_name").alias("interface_name")).agg(F.max("id").alias("job_id"))
     todo = failed.join(owners, "interface_name").orderBy("interface_name", "data_date").collect()
-    rows = []
-    for t in todo:
-        try:
-            o = estate.run(int(t["job_id"]), t["data_date"], raise_on_mismatch=False)
-            rows.append((t["interface_name"], t["data_date"], int(t["_retry"]), o.retry, o.n_rows, o.ok))
-        except Exception:
-            rows.append((t["interface_name"], t["data_date"], int(t["_retry"]), None, None, False))
+
+    def task(t):
+        def run():
+            try:
+                o = estate.run(int(t["job_id"]), t["data_date"], raise_on_mismatch=False)
+                return (t["interface_name"], t["data_date"], int(t["_retry"]), o.retry, o.n_rows, o.ok)
+            except Exception:
+                return (t["interface_name"], t["data_date"], int(t["_retry"]), None, None, False)
+        return run
+
+    locations = {j.id: ex.rebase(j.location, estate.outbox) for j in ex.load_jobs(estate.jobs_df)}
+    rows = ex.run_grouped([(locations[int(t["job_id"])], task(t)) for t in todo])
     return spark.createDataFrame(
         rows, "interface_name string, period string, failed_retry int, retry int, n_rows bigint, ok boolean"
     )

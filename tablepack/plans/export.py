@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid as _uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,7 +155,7 @@ def run_row(run_uuid: str, job: ExportJob, period: str, result: PackageResult, b
 
 def export_job(spark: SparkSession, job: ExportJob, period: str, store: AuditStore,
                outbox_root: str | None = None, created: str | None = None, run_uuid: str | None = None,
-               cap: int = GIB, basis: str = "payload", on_delimiter: str = "fail",
+               cap: int = GIB, basis: str = "payload", on_delimiter: str = "space",
                clock: Callable[[], _dt.datetime] | None = None, raise_on_mismatch: bool = True) -> RunOutcome:
     """Run one stored export job for one period (see the module docstring)."""
     clock = clock or _dt.datetime.now
@@ -196,3 +198,26 @@ def outcomes_frame(spark: SparkSession, outcomes: Iterable[RunOutcome]) -> DataF
         "interface_name string, period string, retry int, check_name string, n_files int, n_rows bigint, "
         "n_bytes bigint, source_rows bigint, ok boolean",
     )
+
+
+def run_grouped(tasks: list[tuple[str, Callable[[], object]]], workers: int = 8) -> list[object]:
+    """Run ``(group, task)`` pairs: groups concurrently, each group's tasks in
+    the given order. Returns results in the order of ``tasks``.
+
+    Export runs that share an output folder must see each other's audit rows
+    and files, so callers group them by folder; independent runs then keep
+    the cluster busy as concurrent Spark jobs.
+    """
+    by_group: dict[str, list[int]] = defaultdict(list)
+    for i, (group, _) in enumerate(tasks):
+        by_group[group].append(i)
+    results: list[object] = [None] * len(tasks)
+
+    def run_group(indexes: list[int]) -> None:
+        for i in indexes:
+            results[i] = tasks[i][1]()
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        for future in [pool.submit(run_group, idx) for idx in by_group.values()]:
+            future.result()
+    return results

@@ -265,7 +265,16 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
     return entries
 
 
+# Up to this many VAL sidecars are written by the driver; more are written by a Spark job.
+DRIVER_VAL_LIMIT = 256
+
+
 def _stage_vals(spark: SparkSession, entries: list[ManifestEntry], val_dir: str) -> None:
+    if len(entries) <= DRIVER_VAL_LIMIT:
+        fs = HadoopFS(spark)
+        for e in entries:
+            fs.write_text(f"{val_dir}/file_id={e.file_id}/{e.val_name}", f"{e.data_name}\t{e.n_bytes}\t{e.n_rows}\r\n")
+        return
     vals = spark.createDataFrame(
         [(e.file_id, f"{e.data_name}\t{e.n_bytes}\t{e.n_rows}") for e in entries], "file_id int, value string"
     )
