@@ -61,13 +61,22 @@ class Estate:
             name: read_table(spark, root, name) for name in ("run_log", "file_log", "check_log")
         })
         self.outbox = f"{self.work}/outbox"
+        self.jobs = {j.id: j for j in ex.load_jobs(self.jobs_df)}
+        self.retries: ex.RetryBook | None = None
 
     def job(self, job_id: int) -> ex.ExportJob:
-        return ex.load_job(self.jobs_df, job_id)
+        if int(job_id) not in self.jobs:
+            raise LookupError(f"no export job with id {job_id}")
+        return self.jobs[int(job_id)]
+
+    def plan(self, pairs) -> None:
+        """Read the retries of a batch's (interface, period) pairs at once."""
+        self.retries = ex.RetryBook(self.store, pairs)
 
     def run(self, job_id: int, period: str, **kwargs) -> ex.RunOutcome:
         kwargs.setdefault("created", created_for(period))
         kwargs.setdefault("run_uuid", run_uuid_for(job_id, period))
+        kwargs.setdefault("retries", self.retries)
         return ex.export_job(self.spark, self.job(job_id), period, self.store, outbox_root=self.outbox, **kwargs)
 
 
@@ -224,7 +233,8 @@ def nightly_export_batch(spark: SparkSession, root: str, period: str = "20241215
                 return (job.id, job.table_name, "failed", None, None, None)
         return run
 
-    jobs = ex.load_jobs(estate.jobs_df)
+    jobs = sorted(estate.jobs.values(), key=lambda j: j.id)
+    estate.plan([(j.table_name, period_for(j.table_name, period)) for j in jobs])
     rows = ex.run_grouped([(ex.rebase(j.location, estate.outbox), task(j)) for j in jobs], workers)
     return spark.createDataFrame(rows, BATCH_SCHEMA)
 
@@ -251,7 +261,9 @@ def backfill_export_range(spark: SparkSession, root: str, job_id: int = 1001, fi
                           last: str = "20250102") -> DataFrame:
     """One numbered run per period of a range, each with its own package and audit rows."""
     estate = Estate(spark, root, label="backfill")
-    return _outcomes(spark, [estate.run(job_id, p, raise_on_mismatch=False) for p in periods_between(first, last)])
+    periods = periods_between(first, last)
+    estate.plan([(estate.job(job_id).table_name, p) for p in periods])
+    return _outcomes(spark, [estate.run(job_id, p, raise_on_mismatch=False) for p in periods])
 
 
 def rerun_failed_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +289,8 @@ def rerun_failed_exports(spark: SparkSession, root: str) -> DataFrame:
                 return (t["interface_name"], t["data_date"], int(t["_retry"]), None, None, False)
         return run
 
-    locations = {j.id: ex.rebase(j.location, estate.outbox) for j in ex.load_jobs(estate.jobs_df)}
+    locations = {j.id: ex.rebase(j.location, estate.outbox) for j in estate.jobs.values()}
+    estate.plan([(t["interface_name"], t["data_date"]) for t in todo])
     rows = ex.run_grouped([(locations[int(t["job_id"])], task(t)) for t in todo])
     return spark.createDataFrame(
         rows, "interface_name string, period string, failed_retry int, retry int, n_rows bigint, ok boolean"

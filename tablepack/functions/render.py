@@ -106,18 +106,23 @@ def _treat_delimiters(col: Column, on_delimiter: str) -> Column:
     return col
 
 
-def delimited_line(fields: list[Column], sep: str = "\t", on_delimiter: str = "fail") -> Column:
+def delimited_line(fields: list[Column], sep: str = "\t", on_delimiter: str = "fail",
+                   text_fields: list[bool] | None = None) -> Column:
     """One record line from already rendered (all-string, non-NULL) fields.
 
     ``fail`` raises when a value holds TAB, CR or LF, ``space`` turns each such
-    character into one space, ``keep`` writes values as they are.
+    character into one space, ``keep`` writes values as they are. Only fields
+    flagged in ``text_fields`` (all, when not given) can hold such characters;
+    numbers and booleans are passed through untouched.
     """
     if on_delimiter not in ON_DELIMITER:
         raise ValueError(f"on_delimiter must be one of {ON_DELIMITER}, got {on_delimiter!r}")
-    line = F.concat_ws(sep, *[_treat_delimiters(c, on_delimiter) for c in fields])
-    if on_delimiter == "fail" and fields:
+    flags = text_fields if text_fields is not None else [True] * len(fields)
+    line = F.concat_ws(sep, *[_treat_delimiters(c, on_delimiter) if t else c for c, t in zip(fields, flags)])
+    texts = [c for c, t in zip(fields, flags) if t]
+    if on_delimiter == "fail" and texts:
         offending = F.lit(False)
-        for c in fields:
+        for c in texts:
             offending = offending | c.rlike("[\\t\\r\\n]")
         line = F.when(
             offending,
@@ -126,6 +131,11 @@ def delimited_line(fields: list[Column], sep: str = "\t", on_delimiter: str = "f
     return line
 
 
+def text_flags(schema: T.StructType) -> list[bool]:
+    """Which columns are text (and so may hold TAB, CR or LF)."""
+    return [isinstance(f.dataType, (T.StringType, T.NullType)) for f in schema.fields]
+
+
 def delimited_records(df: DataFrame, sep: str = "\t", on_delimiter: str = "fail") -> DataFrame:
     """``line``: the rendered fields of each row joined by ``sep``, no terminator."""
     positional = df.toDF(*[f"_f{i}" for i in range(len(df.columns))])
@@ -151,5 +161,16 @@ def encode_records(lines: DataFrame, charset: str = "GBK", line_col: str = "line
 
 
 def encoded_body(line: Column, charset: str = "GBK") -> Column:
-    """The encoded record without its CR LF, which the text writer appends."""
-    return F.encode(line, charset)
+    """The encoded record without its CR LF, which the text writer appends.
+
+    GBK (like the other ASCII-compatible charsets used for packages) encodes
+    ASCII text byte for byte, so a line whose byte length equals its character
+    length is taken as it is, and only other lines go through the encoder.
+    """
+    if charset.upper() not in ASCII_COMPATIBLE:
+        return F.encode(line, charset)
+    return F.when(F.octet_length(line) == F.length(line), line.cast("binary")).otherwise(F.encode(line, charset))
+
+
+# Charsets that encode the 128 ASCII characters as the same single bytes.
+ASCII_COMPATIBLE = ("GBK", "GB18030", "GB2312", "UTF-8", "UTF8", "ISO-8859-1", "US-ASCII")

@@ -106,11 +106,38 @@ def limit_parallelism(df: DataFrame, n: int | None) -> DataFrame:
 
 
 def retry_for(store: AuditStore, interface: str, period: str) -> int:
+    """The next retry of one (interface, period), from the store's run log."""
     spark = store.spark
     request = spark.createDataFrame([(interface, period)], "interface_name string, data_date string")
     return int(next_retry(request, store.table("run_log")).collect()[0]["next_retry"])
 
 
+class RetryBook:
+    """Retry numbers for a batch of runs, read from the run log once.
+
+    The highest logged retry of every requested (interface, period) is loaded
+    with one query; the runs of the batch then record their own numbers as
+    they log them. Runs of one pair must not overlap (they share a folder, so
+    batches run them one after another).
+    """
+
+    def __init__(self, store: AuditStore, pairs: Iterable[tuple[str, str]]):
+        spark = store.spark
+        wanted = sorted(set(pairs))
+        self._next: dict[tuple[str, str], int] = {}
+        if wanted:
+            requests = spark.createDataFrame(wanted, "interface_name string, data_date string")
+            for r in next_retry(requests, store.table("run_log")).collect():
+                self._next[(r["interface_name"], r["data_date"])] = int(r["next_retry"])
+
+    def next(self, interface: str, period: str) -> int | None:
+        return self._next.get((interface, period))
+
+    def logged(self, interface: str, period: str, retry: int) -> None:
+        key = (interface, period)
+        self._next[key] = max(self._next.get(key, 0), retry + 1)
+
+
 def format_log_time(ts: _dt.datetime) -> str:
     """``yyyy-MM-dd HH:mm:ss``, with milliseconds only when they are non-zero."""
     text = ts.strftime("%Y-%m-%d %H:%M:%S")
@@ -156,14 +183,19 @@ def run_row(run_uuid: str, job: ExportJob, period: str, result: PackageResult, b
 def export_job(spark: SparkSession, job: ExportJob, period: str, store: AuditStore,
                outbox_root: str | None = None, created: str | None = None, run_uuid: str | None = None,
                cap: int = GIB, basis: str = "payload", on_delimiter: str = "space",
-               clock: Callable[[], _dt.datetime] | None = None, raise_on_mismatch: bool = True) -> RunOutcome:
-    """Run one stored export job for one period (see the module docstring)."""
+               clock: Callable[[], _dt.datetime] | None = None, raise_on_mismatch: bool = True,
+               retries: RetryBook | None = None) -> RunOutcome:
+    """Run one stored export job for one period (see the module docstring).
+
+    ``retries`` lets a batch number its runs from one read of the run log.
+    """
     clock = clock or _dt.datetime.now
     begin = clock()
     validate_job(job)
     fill_placeholders(job.payload, period)
     run_uuid = (run_uuid or _uuid.uuid4().hex).replace("-", "").lower()
-    retry = retry_for(store, job.table_name, period)
+    booked = retries.next(job.table_name, period) if retries is not None else None
+    retry = booked if booked is not None else retry_for(store, job.table_name, period)
     payload = drop_meta_columns(payload_query(spark, job.payload, period))
     check_supported(payload)
     payload = limit_parallelism(payload, job.coalesce)
@@ -180,6 +212,8 @@ def export_job(spark: SparkSession, job: ExportJob, period: str, store: AuditSto
     store.append_rows("check_log", [check_row(job.table_name, period, retry, source, written)])
     end = clock()
     store.append_rows("run_log", [run_row(run_uuid, job, period, result, begin, end, ok)])
+    if retries is not None:
+        retries.logged(job.table_name, period, retry)
     outcome = RunOutcome(job.table_name, period, retry, result.check_name, len(result.files), result.n_rows,
                          result.n_bytes, source, ok, run_uuid, directory, package=result)
     if not ok and raise_on_mismatch:

@@ -34,7 +34,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablepack.functions.names import CODEC_SUFFIX, RunName
-from tablepack.functions.render import check_supported, drop_meta_columns, encoded_body, delimited_line, field_text
+from tablepack.functions.render import (
+    check_supported, delimited_line, drop_meta_columns, encoded_body, field_text, text_flags,
+)
 from tablepack.operators.layout import GIB
 from tablepack.session import enable_java_charsets
 from tablepack.sources.fs import HadoopFS
@@ -109,12 +111,35 @@ def record_frame(payload: DataFrame, on_delimiter: str = "fail", null_text: str
     fields = payload.schema.fields
     positional = payload.toDF(*[f"_f{i}" for i in range(len(fields))])
     texts = [field_text(F.col(f"_f{i}"), fields[i].dataType, null_text) for i in range(len(fields))]
-    body = encoded_body(delimited_line(texts, sep, on_delimiter), charset)
+    body = encoded_body(delimited_line(texts, sep, on_delimiter, text_flags(payload.schema)), charset)
     return positional.select(body.alias("body")).withColumn(
         "n_bytes", (F.octet_length("body") + F.lit(2)).cast("bigint")
     )
 
 
+# Payloads Catalyst estimates above this size are spread over all cores when
+# they arrive in fewer partitions than that.
+SPREAD_MIN_BYTES = 64 << 20
+
+
+def spread(payload: DataFrame) -> DataFrame:
+    """Spread a large payload that arrives in fewer partitions than the session
+    has cores, so rendering, encoding, staging and writing use all of them.
+
+    Rows are placed by a hash of their content: deterministic (a re-executed
+    task sends every row to the same place) and without the sort a round-robin
+    repartition needs. Small payloads, and payloads already in many
+    partitions, are left as they are.
+    """
+    cores = payload.sparkSession.sparkContext.defaultParallelism
+    if not payload.columns or payload.rdd.getNumPartitions() >= cores:
+        return payload
+    estimate = payload._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) < SPREAD_MIN_BYTES:
+        return payload
+    return payload.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in payload.columns]))
+
+
 def _materialize(spark: SparkSession, records: DataFrame, path: str) -> tuple[DataFrame, str]:
     """Write records once, bucketed by their source partition, and read them back."""
     tagged = records.select(
@@ -181,7 +206,7 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
     run = RunName(interface, created, period, retry_n)
     directory = directory.rstrip("/")
 
-    records = record_frame(payload, on_delimiter, null_text, charset)
+    records = record_frame(spread(drop_meta_columns(payload)), on_delimiter, null_text, charset)
 
     fs = HadoopFS(spark)
     existing = [e for e in fs.list(directory) if not e.is_dir and is_package_file(e.name)]
