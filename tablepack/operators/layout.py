@@ -38,6 +38,18 @@ GIB = 1 << 30
 _UNBOUNDED = Window.unboundedPreceding
 
 
+def floor_div(a: Column, b) -> Column:
+    """Integral division of a non-negative long, exact at any offset."""
+    return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
+
+
+def ceil_div(a: Column, b) -> Column:
+    """Integral ceiling of a / b for a positive divisor (a may be negative)."""
+    b = b if isinstance(b, Column) else F.lit(b)
+    # div truncates toward zero, which is the ceiling for negative quotients
+    return F.when(a > 0, floor_div(a + b - 1, b)).otherwise(floor_div(a, b))
+
+
 def _default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
@@ -60,7 +72,7 @@ def file_id_ranges(sizes: DataFrame, cap: int, part_col: str = "bucket",
     as small as the partition count. Each partition gets ``n_bytes div cap``
     ids, numbered by a true prefix sum in partition order.
     """
-    n_full = F.floor(F.col(size_col) / F.lit(cap)).cast("bigint")
+    n_full = floor_div(F.col(size_col), cap).cast("bigint")
     before = Window.orderBy(part_col).rowsBetween(_UNBOUNDED, -1)
     whole = Window.partitionBy(F.lit(1))
     ranged = sizes.select(part_col, n_full.alias("n_full")).withColumn(
@@ -141,7 +153,7 @@ def roll_by_offset(records: DataFrame, order_cols: Sequence[str], cap: int,
     )
     # Ids skipped by records of at least cap bytes; telescoping over a group's copies.
     o = F.col("_o")
-    skip = F.when(n >= cap, F.floor((o + w * n) / cap) - F.floor(o / cap) - w).otherwise(F.lit(0)).cast("bigint")
+    skip = F.when(n >= cap, floor_div(o + w * n, cap) - floor_div(o, cap) - w).otherwise(F.lit(0)).cast("bigint")
     placed = placed.withColumn("_skip", skip).withColumn(
         "_skip_before", F.coalesce(F.sum("_skip").over(within), F.lit(0)).cast("bigint")
     )
@@ -166,12 +178,12 @@ def _expand_offset_groups(placed: DataFrame, cols: list[str], cap: int, size_col
     n = F.col(size_col)
     w = F.col("_w")
     o = F.col("_o")
-    first_raw = F.floor(o / cap) + 1
-    last_raw = F.floor((o + (w - 1) * n) / cap) + 1
+    first_raw = floor_div(o, cap) + 1
+    last_raw = floor_div(o + (w - 1) * n, cap) + 1
     # Small records: one piece per raw file, copies whose start lies in it.
     f = F.col("_f")
-    j_lo = F.greatest(F.lit(0), F.ceil(((f - 1) * cap - o) / n))
-    j_hi = F.least(w - 1, F.ceil((f * cap - o) / n) - 1)
+    j_lo = F.greatest(F.lit(0), ceil_div((f - 1) * cap - o, n))
+    j_hi = F.least(w - 1, ceil_div(f * cap - o, n) - 1)
     small = (
         placed.where(n < cap)
         .withColumn("_f", F.explode(F.sequence(first_raw.cast("bigint"), last_raw.cast("bigint"))))

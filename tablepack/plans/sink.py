@@ -37,7 +37,7 @@ from tablepack.functions.names import CODEC_SUFFIX, RunName
 from tablepack.functions.render import (
     check_supported, delimited_line, drop_meta_columns, encoded_body, field_text, text_flags,
 )
-from tablepack.operators.layout import GIB
+from tablepack.operators.layout import GIB, floor_div
 from tablepack.session import enable_java_charsets
 from tablepack.sources.fs import HadoopFS
 
@@ -117,9 +117,9 @@ def record_frame(payload: DataFrame, on_delimiter: str = "fail", null_text: str
     )
 
 
-# Payloads Catalyst estimates above this size are spread over all cores when
-# they arrive in fewer partitions than that.
-SPREAD_MIN_BYTES = 64 << 20
+# Payloads Catalyst estimates above this size (for a table scan: its size on
+# disk) are spread over all cores when they arrive in fewer partitions than that.
+SPREAD_MIN_BYTES = 4 << 20
 
 
 def spread(payload: DataFrame) -> DataFrame:
@@ -149,7 +149,9 @@ def _materialize(spark: SparkSession, records: DataFrame, path: str) -> tuple[Da
     )
     buckets = max(1, tagged.rdd.getNumPartitions())
     table = f"tablepack_records_{uuid.uuid4().hex}"
+    # Staged records are nearly all distinct: dictionary pages would only cost time.
     (tagged.write.format("parquet").bucketBy(buckets, "_part")
+     .option("parquet.enable.dictionary", "false")
      .option("path", path).mode("errorifexists").saveAsTable(table))
     return spark.table(table), table
 
@@ -161,10 +163,10 @@ def _file_ids(mat: DataFrame, starts: DataFrame, cap: int, oversized: bool,
     placed = mat.join(F.broadcast(starts), "_part").withColumn(
         "_o", (F.col("_start") + F.coalesce(F.sum("n_bytes").over(before), F.lit(0))).cast("bigint")
     )
-    placed = placed.withColumn("_raw", (F.floor(F.col("_o") / cap) + 1).cast("bigint"))
+    placed = placed.withColumn("_raw", (floor_div(F.col("_o"), cap) + 1).cast("bigint"))
     if oversized and skip_starts is not None:
         n, o = F.col("n_bytes"), F.col("_o")
-        skip = F.when(n >= cap, F.floor((o + n) / cap) - F.floor(o / cap) - 1).otherwise(F.lit(0))
+        skip = F.when(n >= cap, floor_div(o + n, cap) - floor_div(o, cap) - 1).otherwise(F.lit(0))
         placed = (
             placed.withColumn("_skip", skip.cast("bigint"))
             .withColumn("_sb", F.coalesce(F.sum("_skip").over(before), F.lit(0)))
@@ -256,7 +258,7 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
         slim = _file_ids(mat.select("_part", "_pos", "n_bytes"), starts, cap, False, None)
         n, o = F.col("n_bytes"), F.col("_o")
         per_part = slim.groupBy("_part").agg(
-            F.sum(F.when(n >= cap, F.floor((o + n) / cap) - F.floor(o / cap) - 1).otherwise(0)).alias("s")
+            F.sum(F.when(n >= cap, floor_div(o + n, cap) - floor_div(o, cap) - 1).otherwise(0)).alias("s")
         ).collect()
         per_part.sort(key=lambda r: r["_part"])
         srows, sacc = [], 0
