@@ -359,3 +359,30 @@ def package_scan(spark: SparkSession, root: str, day: str = "20241202", other_da
     result = write(users.where(F.col("stat_date") == day), folder, "WTX_SCAN_D", day, 0,
                    created=created_for(day), mode="append", on_delimiter="space")
     return scan(spark, result.data_paths, users.schema)
+
+
+# Reference SQL for the export jobs above, with their default parameters.
+RUN_PAYLOAD_QUERY_SQL = """
+SELECT u.stat_date, u.user_id, u.acc_nbr, u.area_code, a.area_name, u.arpu
+FROM user_day u LEFT JOIN area_dim a ON u.area_code = a.area_code AND a.stat_month = '202412'
+WHERE u.stat_date = '20241210'
+"""
+
+EXPORT_JOINED_WIDE_TABLE_SQL = RUN_PAYLOAD_QUERY_SQL
+
+EXPORT_MONTHLY_USAGE_SQL = """
+SELECT stat_month, user_id, acc_nbr, CAST(count(*) AS BIGINT) AS n_records,
+       CAST(sum(up_bytes + down_bytes) AS BIGINT) AS total_bytes, CAST(sum(fee) AS DECIMAL(22, 4)) AS total_fee
+FROM usage_detail WHERE stat_month = '202412' GROUP BY stat_month, user_id, acc_nbr
+"""
+
+EXPORT_EMPTY_PERIOD_SQL = """
+WITH j AS (SELECT table_name AS i FROM export_jobs WHERE id = 1042),
+n AS (SELECT i, i || '.20241206.20241205.00.001.001.841.DATA.gz' AS d, i || '.20241206.20241205.00.001.001.841.VAL' AS v,
+             i || '.20241206.20241205.00.000.000.841.CHECK' AS c FROM j)
+SELECT d AS file_name, 'DATA' AS kind, CAST(0 AS BIGINT) AS n_bytes, CAST(NULL AS VARCHAR) AS text FROM n
+UNION ALL
+SELECT v, 'VAL', CAST(strlen(d) + 6 AS BIGINT), d || chr(9) || '0' || chr(9) || '0' || chr(13) || chr(10) FROM n
+UNION ALL
+SELECT c, 'CHECK', CAST(strlen(i) + 2 AS BIGINT), i || chr(13) || chr(10) FROM n
+"""

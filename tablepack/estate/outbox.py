@@ -80,3 +80,9 @@ def job_definition_lint(spark: SparkSession, root: str) -> DataFrame:
 def job_config_scan(spark: SparkSession, root: str, job_ids=(1001, 1007, 1041, 1043)) -> DataFrame:
     """Stored definitions of the requested jobs; fails on an unknown id."""
     return routes.job_config_scan(read_table(spark, root, "export_jobs"), job_ids)
+
+
+JOB_CONFIG_SCAN_SQL = """
+SELECT id, table_name, payload, mode, location, coalesce, ftp_id, source_table
+FROM export_jobs WHERE id IN (1001, 1007, 1041, 1043)
+"""

@@ -323,3 +323,46 @@ SELECT path, n_bytes,
             ELSE CAST(n_bytes >> 20 AS VARCHAR) || 'KB' END AS legacy_label
 FROM n
 """
+
+
+_VALS_CHECKED_SQL = "WITH " + _FILES_SQL + """,
+v AS (
+  SELECT path, dir, stem, interface, created, period, retry, content,
+         coalesce(regexp_full_match(content, '([^\\t]*)\\t([0-9]+)\\t([0-9]+)\\r\\n'), false) AS fmt
+  FROM files WHERE kind = 'VAL'
+),
+vals AS (
+  SELECT *, regexp_extract(content, '^([^\\t]*)\\t', 1) AS named,
+         CAST(regexp_extract(content, '^[^\\t]*\\t([0-9]+)\\t', 1) AS BIGINT) AS n_bytes,
+         CAST(regexp_extract(content, '\\t([0-9]+)\\r\\n$', 1) AS BIGINT) AS n_rows
+  FROM v WHERE fmt
+)"""
+
+PACKAGE_TOTALS_FROM_SIDECARS_SQL = _VALS_CHECKED_SQL + """,
+checks AS (SELECT dir, interface, created, period, retry, file_name AS check_name FROM files
+           WHERE kind = 'CHECK' AND interface IS NOT NULL),
+per AS (SELECT dir, interface, created, period, retry, count(*) AS n_files, sum(n_rows) AS n_rows,
+               sum(n_bytes) AS n_bytes, list_sort(list(named)) AS files
+        FROM vals WHERE interface IS NOT NULL GROUP BY ALL)
+SELECT c.dir, c.check_name, CAST(coalesce(p.n_files, 0) AS BIGINT) AS n_files,
+       CAST(coalesce(p.n_rows, 0) AS BIGINT) AS n_rows, CAST(coalesce(p.n_bytes, 0) AS BIGINT) AS n_bytes,
+       coalesce(p.files, []) AS files
+FROM checks c LEFT JOIN per p USING (dir, interface, created, period, retry)
+"""
+
+SIDECAR_VS_RUN_LOG_SQL = "WITH totals AS (" + PACKAGE_TOTALS_FROM_SIDECARS_SQL + """),
+runs AS (SELECT DISTINCT regexp_replace(local_path, '/+$', '') AS dir, check_file_name, data_row_count FROM run_log)
+SELECT r.dir, r.check_file_name, CAST(r.data_row_count AS BIGINT) AS logged_rows, t.n_rows AS val_rows,
+       r.data_row_count = t.n_rows AS ok
+FROM runs r JOIN totals t ON t.dir = r.dir AND t.check_name = r.check_file_name
+"""
+
+COMPRESSION_RATIO_BY_INTERFACE_SQL = "WITH vv AS (" + VERIFY_VAL_CONTENTS_SQL + "), " + _FILES_SQL + """,
+good AS (SELECT f.dir, f.stem, vv.n_bytes FROM vv JOIN files f USING (path) WHERE vv.problem IS NULL),
+pairs AS (SELECT d.interface, d.length, g.n_bytes FROM files d JOIN good g ON g.dir = d.dir AND g.stem = d.stem
+          WHERE d.kind = 'DATA' AND d.length > 0)
+SELECT interface, CAST(count(*) AS BIGINT) AS n_files, CAST(sum(length) AS BIGINT) AS disk_bytes,
+       CAST(sum(n_bytes) AS BIGINT) AS raw_bytes,
+       CASE WHEN sum(n_bytes) = 0 THEN NULL ELSE CAST(sum(length) AS DOUBLE) / sum(n_bytes) END AS ratio
+FROM pairs GROUP BY interface
+"""
