@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablepack.session import ship_with_tasks
+from tablepack.session import shared_dir, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -134,7 +134,10 @@ def roll_by_offset(records: DataFrame, order_cols: Sequence[str], cap: int,
         raise ValueError("cap must be positive")
     cols = list(records.columns)
     order = list(order_cols) + [size_col] + [c for c in cols if c not in order_cols and c != size_col]
-    groups = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+    # Later steps read the grouped rows several times: write them once to the
+    # shared checkpoint folder, which also cuts the lineage.
+    shared_dir(records.sparkSession)
+    groups = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w")).checkpoint(eager=True)
     nb = num_buckets or _default_buckets(records)
     groups = groups.withColumn("_b", range_bucket(groups, order[0], nb))
 
@@ -156,7 +159,7 @@ def roll_by_offset(records: DataFrame, order_cols: Sequence[str], cap: int,
     skip = F.when(n >= cap, floor_div(o + w * n, cap) - floor_div(o, cap) - w).otherwise(F.lit(0)).cast("bigint")
     placed = placed.withColumn("_skip", skip).withColumn(
         "_skip_before", F.coalesce(F.sum("_skip").over(within), F.lit(0)).cast("bigint")
-    )
+    ).checkpoint(eager=True)
     skip_stats = placed.groupBy("_b").agg(F.sum("_skip").alias("_bs"))
     skip_stats = skip_stats.withColumn(
         "_bskip", F.coalesce(F.sum("_bs").over(Window.orderBy("_b").rowsBetween(_UNBOUNDED, -1)), F.lit(0))
@@ -317,7 +320,8 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
     order = list(order_cols) + [size_col]
     nb = num_buckets or _default_buckets(records)
     g_expr = F.col(group_col).cast("string") if group_col else F.lit("")
-    keyed = records.withColumn("_g", g_expr).withColumn("_b", range_bucket(records, order[0], nb))
+    shared_dir(spark)
+    keyed = records.withColumn("_g", g_expr).withColumn("_b", range_bucket(records, order[0], nb)).checkpoint(eager=True)
     slim = keyed.select("_g", "_b", *[c for c in order if c not in ("_g", "_b")])
 
     pieces = slim.groupBy("_g", "_b").applyInPandas(
