@@ -361,7 +361,7 @@ def package_scan(spark: SparkSession, root: str, day: str = "20241202", other_da
     return scan(spark, result.data_paths, users.schema)
 
 
-# Reference SQL for the export jobs above, with their default parameters.
+# DuckDB SQL stating what the export jobs above return with their default parameters.
 RUN_PAYLOAD_QUERY_SQL = """
 SELECT u.stat_date, u.user_id, u.acc_nbr, u.area_code, a.area_name, u.arpu
 FROM user_day u LEFT JOIN area_dim a ON u.area_code = a.area_code AND a.stat_month = '202412'

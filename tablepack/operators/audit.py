@@ -6,8 +6,9 @@ append-only and dirty: rows appended twice, retries logged as text, periods in
 more than one spelling. Periods and interface names are compared as exact
 text throughout, so ``20240611`` and ``2024-06-11`` are different periods.
 
-Each operator takes DataFrames and returns a lazy DataFrame. Reference SQL
-constants beside them state the same result for DuckDB over the same tables.
+Each operator takes DataFrames and returns a lazy DataFrame. SQL constants
+beside them state the same result for DuckDB over the same tables; the tests
+compare the two.
 """
 
 from __future__ import annotations

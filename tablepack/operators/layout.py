@@ -7,7 +7,7 @@ Two rules cut an ordered stream of records into files of about ``cap`` bytes:
   closing the gaps that records larger than the cap leave. Every file but the
   last holds more than ``cap - largest`` and less than ``cap + largest`` bytes.
   This rule is a prefix sum, so it runs fully in parallel.
-* **greedy** -- the original exporter's rule: each record joins the current file,
+* **greedy** -- the legacy rule: each record joins the current file,
   and a file closes once its bytes have strictly passed the cap.
 
 Both rules work on range buckets of the order key. Per-bucket totals form a

@@ -147,7 +147,10 @@ def _materialize(spark: SparkSession, records: DataFrame, path: str) -> tuple[Da
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    buckets = max(1, tagged.rdd.getNumPartitions())
+    # One bucket per source partition, up to Spark's bucket limit; beyond it
+    # several partitions share a bucket, which still keeps each partition whole.
+    limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
+    buckets = max(1, min(tagged.rdd.getNumPartitions(), limit))
     table = f"tablepack_records_{uuid.uuid4().hex}"
     # Staged records are nearly all distinct: dictionary pages would only cost time.
     (tagged.write.format("parquet").bucketBy(buckets, "_part")

@@ -163,7 +163,7 @@ def read_announced(spark, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir.rstrip('/')}/announced").select(*[f.name for f in ANNOUNCE_SCHEMA.fields])
 
 
-# Reference SQL over the whole listing: the packages a watch announces.
+# DuckDB SQL over the whole listing stating the packages a watch ends with.
 ANNOUNCED_PACKAGES_SQL = "WITH pk AS (" + PACKAGE_COMPLETENESS_SQL + "), " + _FILES_SQL.replace(
     "arg_max(content, modification_time) AS content",
     "arg_max(content, modification_time) AS content, max(modification_time) AS mtime",

@@ -144,3 +144,16 @@ def test_odd_user_rows_round_trip(spark, scratch, odd):
     assert back.count() == users.count()
     # flow_mb, including NaN and Infinity, reads back exactly
     assert sorted(str(r[0]) for r in back.select("flow_mb").collect()) == sorted(str(r[0]) for r in users.select("flow_mb").collect())
+
+
+def test_more_partitions_than_buckets(spark, scratch):
+    spark.conf.set("spark.sql.sources.bucketing.maxBuckets", "3")
+    try:
+        df = spark.range(0, 20000, numPartitions=11).select("id", F.concat(F.lit("v"), F.col("id").cast("string")).alias("v"))
+        result = write_package(df, scratch, "B", "20240101", 0, cap=20000)
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.maxBuckets")
+    ids = [f.file_id for f in result.files]
+    assert ids == list(range(1, len(ids) + 1)) and sum(f.n_rows for f in result.files) == 20000
+    back = package_scan(spark, result.data_paths, df.schema).select("id", "v")
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
