@@ -24,7 +24,7 @@ from tablepack.plans.store import AuditStore
 from tablepack.session import new_work_dir
 from tablepack.sources.fs import HadoopFS
 from tablepack.sources.package import data_file_counts, package_scan as scan, small_file_texts
-from tablepack.sources.payload import monthly_interface, payload_query, period_for
+from tablepack.sources.payload import payload_query, period_for, try_payload_query
 from tablepack.sources.tables import read_table, register_tables
 
 RUN_NAMESPACE = _uuid.UUID("6f1c2a4e-5b7d-4c3e-9a8f-0d1e2f3a4b5c")
@@ -314,30 +314,42 @@ SOURCE_COUNT_SCHEMA = "job_id bigint, period string, payload_rows bigint, table_
 def source_count(spark: SparkSession, root: str, period: str = "20241215") -> DataFrame:
     """Per stored job: the payload's row count and its source table's row count.
 
-    Counts are built as one lazy union of one-row aggregates, so every job's
-    count runs in the same Spark job.
+    Jobs often share a payload: each distinct payload (after the period is put
+    in) and each source table is counted once, all in one Spark job, and the
+    counts are joined back to the jobs.
     """
     register_tables(spark, root)
-    parts = []
     tables = {t.name for t in spark.catalog.listTables()}
-    for job in ex.load_jobs(read_table(spark, root, "export_jobs")):
+    jobs = sorted(ex.load_jobs(read_table(spark, root, "export_jobs")), key=lambda j: j.id)
+    sql_keys: dict[tuple[str, str], int] = {}
+    table_keys: dict[str, int] = {}
+    rows, parts = [], []
+    for job in jobs:
         p = period_for(job.table_name, period)
-        try:
-            payload_rows = payload_query(spark, job.payload, p).select(F.count(F.lit(1))).scalar()
-        except Exception:
-            payload_rows = F.lit(None)
+        key = (job.payload, p)
+        if key not in sql_keys:
+            sql_keys[key] = len(sql_keys)
+            payload = try_payload_query(spark, job.payload, p)
+            n = payload.select(F.count(F.lit(1))).scalar() if payload is not None else F.lit(None)
+            parts.append(spark.range(1).select(F.lit(f"q{sql_keys[key]}").alias("key"), n.cast("bigint").alias("n")))
+        table_key = None
         if job.source_table and job.source_table in tables:
-            table_rows = spark.table(job.source_table).select(F.count(F.lit(1))).scalar()
-        else:
-            table_rows = F.lit(None)
-        parts.append(spark.range(1).select(
-            F.lit(job.id).cast("bigint").alias("job_id"), F.lit(p).alias("period"),
-            payload_rows.cast("bigint").alias("payload_rows"), table_rows.cast("bigint").alias("table_rows"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            if job.source_table not in table_keys:
+                table_keys[job.source_table] = len(table_keys)
+                n = spark.table(job.source_table).select(F.count(F.lit(1))).scalar()
+                parts.append(spark.range(1).select(F.lit(f"t{table_keys[job.source_table]}").alias("key"),
+                                                   n.cast("bigint").alias("n")))
+            table_key = f"t{table_keys[job.source_table]}"
+        rows.append((job.id, p, f"q{sql_keys[key]}", table_key))
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
+    wanted = spark.createDataFrame(rows, "job_id bigint, period string, payload_key string, table_key string")
+    payload_counts = counts.select(F.col("key").alias("payload_key"), F.col("n").alias("payload_rows"))
+    table_counts = counts.select(F.col("key").alias("table_key"), F.col("n").alias("table_rows"))
+    return wanted.join(payload_counts, "payload_key", "left").join(table_counts, "table_key", "left").select(
+        "job_id", "period", "payload_rows", "table_rows"
+    )
 
 
 def run_payload_query(spark: SparkSession, root: str, job_id: int = 1003, period: str = "20241210") -> DataFrame:

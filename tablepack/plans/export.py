@@ -27,7 +27,7 @@ from tablepack.operators.routes import VALID_MODES
 from tablepack.plans.sink import PackageResult, normalize_mode, write_package
 from tablepack.plans.store import AuditStore
 from tablepack.sources.package import data_file_counts
-from tablepack.sources.payload import fill_placeholders, payload_query
+from tablepack.sources.payload import fill_placeholders, payload_query, try_payload_query
 
 
 class ReconciliationError(RuntimeError):
@@ -196,7 +196,10 @@ def export_job(spark: SparkSession, job: ExportJob, period: str, store: AuditSto
     run_uuid = (run_uuid or _uuid.uuid4().hex).replace("-", "").lower()
     booked = retries.next(job.table_name, period) if retries is not None else None
     retry = booked if booked is not None else retry_for(store, job.table_name, period)
-    payload = drop_meta_columns(payload_query(spark, job.payload, period))
+    found = try_payload_query(spark, job.payload, period)
+    if found is None:
+        raise ValueError(f"job {job.id}: its payload does not analyse (unknown table or column)")
+    payload = drop_meta_columns(found)
     check_supported(payload)
     payload = limit_parallelism(payload, job.coalesce)
     directory = rebase(job.location, outbox_root)

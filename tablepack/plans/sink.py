@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +43,7 @@ from tablepack.session import enable_java_charsets
 from tablepack.sources.fs import HadoopFS
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
+RENAME_THREADS = 16
 PACKAGE_SUFFIXES = (".DATA.gz", ".VAL", ".CHECK")
 
 
@@ -325,10 +327,12 @@ def _publish(fs: HadoopFS, directory: str, staging: str, run: RunName, files: li
     for entry in existing:
         if save_mode == "overwrite" or _same_run(entry.name, run):
             fs.delete(entry.path)
-    for e in files:
-        fs.rename(_single_part(fs, f"{staging}/data/file_id={e.file_id}"), f"{directory}/{e.data_name}")
-    for e in files:
-        fs.rename(_single_part(fs, f"{staging}/val/file_id={e.file_id}"), f"{directory}/{e.val_name}")
+    # Renames are metadata calls; run them concurrently, all DATA before any VAL.
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        list(pool.map(lambda e: fs.rename(_single_part(fs, f"{staging}/data/file_id={e.file_id}"),
+                                          f"{directory}/{e.data_name}"), files))
+        list(pool.map(lambda e: fs.rename(_single_part(fs, f"{staging}/val/file_id={e.file_id}"),
+                                          f"{directory}/{e.val_name}"), files))
     fs.write_text(f"{directory}/{run.check_name}", f"{run.interface}\r\n", overwrite=False)
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import threading
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 _DIGITS = re.compile(r"^[0-9]+$")
@@ -42,3 +47,41 @@ def monthly_interface(name: str | None) -> bool:
 def period_for(name: str | None, daily_period: str) -> str:
     """The period a job gets in a daily batch: months use the first six digits."""
     return daily_period[:6] if monthly_interface(name) else daily_period
+
+
+_quiet_lock = threading.Lock()
+_quiet_depth = 0
+_quiet_saved = logging.NOTSET
+
+
+@contextmanager
+def expected_analysis_errors():
+    """Silence PySpark's error log for analysis failures the caller handles.
+
+    Stored payloads may name tables that no longer exist; callers report that
+    as a missing result, so the exception's own error log would only be noise.
+    Safe to nest and to use from several threads.
+    """
+    global _quiet_depth, _quiet_saved
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    with _quiet_lock:
+        if _quiet_depth == 0:
+            _quiet_saved = logger.level
+            logger.setLevel(logging.CRITICAL)
+        _quiet_depth += 1
+    try:
+        yield
+    finally:
+        with _quiet_lock:
+            _quiet_depth -= 1
+            if _quiet_depth == 0:
+                logger.setLevel(_quiet_saved)
+
+
+def try_payload_query(spark: SparkSession, template: str, period: str) -> DataFrame | None:
+    """The payload for a period, or None when its SQL does not analyse."""
+    with expected_analysis_errors():
+        try:
+            return payload_query(spark, template, period)
+        except AnalysisException:
+            return None
