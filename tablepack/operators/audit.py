@@ -352,3 +352,49 @@ SELECT interface_name, CAST(count(*) AS BIGINT) AS n_runs,
        CAST(sum(rows_) AS BIGINT) AS total_rows
 FROM r GROUP BY 1
 """
+
+
+def period_end(data_date: Column) -> Column:
+    """The first moment after a period: the next day for ``yyyyMMdd``, the
+    first day of the next month for ``yyyyMM``; NULL for other spellings."""
+    day = F.to_date(data_date, "yyyyMMdd")
+    month = F.to_date(F.concat(data_date, F.lit("01")), "yyyyMMdd")
+    return (
+        F.when(data_date.rlike("^[0-9]{8}$"), F.date_add(day, 1))
+        .when(data_date.rlike("^[0-9]{6}$"), F.add_months(month, 1))
+        .cast("timestamp_ntz")
+    )
+
+
+def export_lag_by_interface(run_log: DataFrame) -> DataFrame:
+    """Per interface: how many hours after the end of its period the run that
+    counts finished, over periods whose run that counts succeeded."""
+    latest = latest_run_per_period(run_log).where(F.col("status") == "1")
+    ends = run_log.select("uuid", logged_time(F.col("end_time")).alias("_end")).groupBy("uuid").agg(
+        F.max("_end").alias("_end")
+    )
+    timed = latest.join(ends, "uuid").withColumn("_pe", period_end(F.col("data_date"))).where(
+        F.col("_pe").isNotNull() & F.col("_end").isNotNull()
+    ).withColumn("lag_hours", F.expr("timestampdiff(SECOND, _pe, _end)") / F.lit(3600.0))
+    return timed.groupBy("interface_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_periods"),
+        F.avg("lag_hours").alias("avg_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"),
+        F.sum(F.when(F.col("lag_hours") > 24, 1).otherwise(0)).cast("bigint").alias("n_over_day"),
+    )
+
+
+EXPORT_LAG_BY_INTERFACE_SQL = "WITH latest AS (" + LATEST_RUN_PER_PERIOD_SQL + """),
+ends AS (SELECT uuid, max(TRY_CAST(end_time AS TIMESTAMP)) AS e FROM run_log GROUP BY uuid),
+t AS (
+  SELECT l.interface_name,
+         CASE WHEN regexp_full_match(l.data_date, '[0-9]{8}') THEN strptime(l.data_date, '%Y%m%d') + INTERVAL 1 DAY
+              WHEN regexp_full_match(l.data_date, '[0-9]{6}') THEN strptime(l.data_date || '01', '%Y%m%d') + INTERVAL 1 MONTH
+         END AS pe, ends.e
+  FROM latest l JOIN ends USING (uuid) WHERE l.status = '1'
+),
+h AS (SELECT interface_name, date_diff('second', pe, e) / 3600.0 AS lag_hours FROM t WHERE pe IS NOT NULL AND e IS NOT NULL)
+SELECT interface_name, CAST(count(*) AS BIGINT) AS n_periods, avg(lag_hours) AS avg_lag_hours,
+       max(lag_hours) AS max_lag_hours, CAST(count(*) FILTER (WHERE lag_hours > 24) AS BIGINT) AS n_over_day
+FROM h GROUP BY interface_name
+"""
