@@ -50,8 +50,17 @@ def ceil_div(a: Column, b) -> Column:
     return F.when(a > 0, floor_div(a + b - 1, b)).otherwise(floor_div(a, b))
 
 
-def _default_buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+# Target rows per range bucket: the greedy rule cuts a bucket in one pandas
+# frame, the offset rule in a Spark window that can spill.
+GREEDY_BUCKET_ROWS = 1_000_000
+OFFSET_BUCKET_ROWS = 10_000_000
+
+
+def bucket_count(df: DataFrame, rows_per_bucket: int) -> int:
+    """Range buckets for ``df``: enough that none exceeds ``rows_per_bucket``
+    rows (given even quantiles), and at least the shuffle parallelism."""
+    floor = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(floor, -(-df.count() // rows_per_bucket))
 
 
 def partition_bytes(records: DataFrame, by: Column | str, size_col: str = "n_bytes",
@@ -98,11 +107,21 @@ def file_stats(planned: DataFrame, file_col: str = "file_id", size_col: str = "n
 # range buckets
 
 
+def _below(x: Column, cuts: list, lo: int, hi: int) -> Column:
+    """How many of ``cuts[lo:hi]`` lie below ``x``, as a balanced comparison tree."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(x > F.lit(cuts[mid]), _below(x, cuts, mid + 1, hi)).otherwise(_below(x, cuts, lo, mid))
+
+
 def range_bucket(df: DataFrame, col: str, num_buckets: int, rel_error: float | None = None) -> Column:
     """A bucket number that grows with ``col``, from approximate quantiles.
 
-    Only ``num_buckets - 1`` boundary values reach the driver. Rows equal on
-    ``col`` share a bucket, which is why callers collapse identical rows first.
+    Only ``num_buckets - 1`` boundary values reach the driver; each row finds
+    its bucket with a logarithmic number of comparisons. Rows equal on ``col``
+    share a bucket, which is why callers collapse identical rows first.
+    NULLs fall in the first bucket, as they sort first.
     """
     if num_buckets <= 1 or not isinstance(df.schema[col].dataType, T.NumericType):
         return F.lit(0)
@@ -111,10 +130,7 @@ def range_bucket(df: DataFrame, col: str, num_buckets: int, rel_error: float | N
     cuts = sorted(set(v for v in df.approxQuantile(col, probs, err) if v is not None))
     if not cuts:
         return F.lit(0)
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(F.col(col) > F.lit(cut), 1).otherwise(0)
-    return bucket.cast("int")
+    return _below(F.col(col), cuts, 0, len(cuts)).cast("int")
 
 
 # --------------------------------------------------------------------------
@@ -138,7 +154,7 @@ def roll_by_offset(records: DataFrame, order_cols: Sequence[str], cap: int,
     # shared checkpoint folder, which also cuts the lineage.
     shared_dir(records.sparkSession)
     groups = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w")).checkpoint(eager=True)
-    nb = num_buckets or _default_buckets(records)
+    nb = num_buckets or bucket_count(groups, OFFSET_BUCKET_ROWS)
     groups = groups.withColumn("_b", range_bucket(groups, order[0], nb))
 
     n = F.col(size_col)
@@ -318,7 +334,7 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
     """
     spark = records.sparkSession
     order = list(order_cols) + [size_col]
-    nb = num_buckets or _default_buckets(records)
+    nb = num_buckets or bucket_count(records, GREEDY_BUCKET_ROWS)
     g_expr = F.col(group_col).cast("string") if group_col else F.lit("")
     shared_dir(spark)
     keyed = records.withColumn("_g", g_expr).withColumn("_b", range_bucket(records, order[0], nb)).checkpoint(eager=True)
