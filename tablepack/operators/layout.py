@@ -334,10 +334,13 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
     """
     spark = records.sparkSession
     order = list(order_cols) + [size_col]
-    nb = num_buckets or bucket_count(records, GREEDY_BUCKET_ROWS)
     g_expr = F.col(group_col).cast("string") if group_col else F.lit("")
+    # The walk reads the records three times (quantiles, summaries, cuts):
+    # write them once to the shared checkpoint folder.
     shared_dir(spark)
-    keyed = records.withColumn("_g", g_expr).withColumn("_b", range_bucket(records, order[0], nb)).checkpoint(eager=True)
+    base = records.withColumn("_g", g_expr).checkpoint(eager=True)
+    nb = num_buckets or bucket_count(base, GREEDY_BUCKET_ROWS)
+    keyed = base.withColumn("_b", range_bucket(base, order[0], nb))
     slim = keyed.select("_g", "_b", *[c for c in order if c not in ("_g", "_b")])
 
     pieces = slim.groupBy("_g", "_b").applyInPandas(
@@ -372,3 +375,43 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
 
     joined = keyed.join(F.broadcast(chain_df), ["_g", "_b"])
     return joined.groupBy("_g", "_b").applyInPandas(cut, schema=out_schema).select(*cols, file_col)
+
+
+# --------------------------------------------------------------------------
+# full files per partition, pooled tail files
+
+
+def pack_remainders(records: DataFrame, part_col: str, order_cols: Sequence[str], cap: int,
+                    size_col: str = "n_bytes", file_col: str = "file_id") -> DataFrame:
+    """Full files per partition, with every partition's leftovers pooled.
+
+    Each partition fills its own consecutive full-file ids (``file_id_ranges``)
+    by the greedy rule; records after its last full file, and all records of
+    partitions smaller than ``cap``, are pooled in (partition, order) order and
+    cut into tail files from the first tail id, again by the greedy rule.
+    """
+    shared_dir(records.sparkSession)
+    records = records.checkpoint(eager=True)
+    ranges = file_id_ranges(partition_bytes(records, part_col, size_col, name=part_col), cap,
+                            part_col=part_col, size_col=size_col)
+    local = roll_by_greedy(records, order_cols, cap, size_col=size_col, group_col=part_col, file_col="_local")
+    placed = local.join(F.broadcast(ranges), part_col).checkpoint(eager=True)
+    cols = list(records.columns)
+    full = placed.where(F.col("_local") <= F.col("n_full")).select(
+        *cols, (F.col("first_id") + F.col("_local") - 1).cast("bigint").alias(file_col)
+    )
+    leftovers = placed.where(F.col("_local") > F.col("n_full")).select(*cols)
+    tail_rows = ranges.select("tail_id").limit(1).collect()
+    tail_id = int(tail_rows[0]["tail_id"]) if tail_rows else 1
+    tails = roll_by_greedy(leftovers, [part_col, *order_cols], cap, size_col=size_col, start_ids=tail_id,
+                           file_col=file_col)
+    return full.unionByName(tails.select(*cols, F.col(file_col).cast("bigint")))
+
+
+def run_totals(manifest: DataFrame) -> DataFrame:
+    """Rows, bytes and sorted DATA names of a whole run, from its manifest."""
+    return manifest.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.sort_array(F.collect_list("data_name")).alias("files"),
+    )

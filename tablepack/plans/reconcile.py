@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablepack.plans.export import (
     ExportJob, ReconciliationError, check_row, expected_rows, written_rows,
@@ -16,6 +17,14 @@ RESULT_SCHEMA = (
 )
 
 
+def reconcile_counts(expected: DataFrame, scanned: DataFrame, keys: list[str]) -> DataFrame:
+    """Expected counts (``source_rows``) against lines read back (``written_rows``)
+    per run key; a run with nothing read back counts 0 (empty files give no lines)."""
+    return expected.join(scanned, keys, "left").select(
+        *keys, "source_rows", F.coalesce("written_rows", F.lit(0)).cast("bigint").alias("written_rows"),
+    ).withColumn("ok", F.col("source_rows") == F.col("written_rows"))
+
+
 def reconcile_export(spark: SparkSession, job: ExportJob, result: PackageResult, payload: DataFrame,
                      store: AuditStore, basis: str = "payload", raise_on_mismatch: bool = True) -> DataFrame:
     """Read this run's DATA files back by name, compare their line count with the

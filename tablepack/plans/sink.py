@@ -77,6 +77,13 @@ class PackageResult:
     def n_bytes(self) -> int:
         return sum(f.n_bytes for f in self.files)
 
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """The DATA files of this run: file_id, data_name, val_name, n_bytes, n_rows."""
+        return spark.createDataFrame(
+            [(f.file_id, f.data_name, f.val_name, f.n_bytes, f.n_rows) for f in self.files],
+            "file_id int, data_name string, val_name string, n_bytes long, n_rows long",
+        )
+
     @property
     def data_paths(self) -> list[str]:
         return [f"{self.directory}/{f.data_name}" for f in self.files]

@@ -157,3 +157,24 @@ def test_more_partitions_than_buckets(spark, scratch):
     assert ids == list(range(1, len(ids) + 1)) and sum(f.n_rows for f in result.files) == 20000
     back = package_scan(spark, result.data_paths, df.schema).select("id", "v")
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_run_totals_and_codecs(spark, scratch):
+    from tablepack.operators.layout import run_totals
+    df = spark.createDataFrame(FIVE, "id int, name string")
+    result = write_package(df, os.path.join(scratch, "a"), "ccc", "20220713", 0, created="20220714", cap=20)
+    row = run_totals(result.manifest(spark)).first()
+    assert (row.n_rows, row.n_bytes) == (5, 56) and row.files == sorted(f.data_name for f in result.files)
+    with pytest.raises(ValueError):
+        write_package(df, os.path.join(scratch, "b"), "ccc", "20220713", 0, codec="zstd")
+    plain = write_package(df, os.path.join(scratch, "c"), "ccc", "20220713", 0, codec="NONE")
+    assert plain.files[0].data_name.endswith(".DATA")
+    assert _read(os.path.join(scratch, "c"), plain.files[0].data_name).count(b"\r\n") == 5
+
+
+def test_reconcile_counts(spark):
+    from tablepack.plans.reconcile import reconcile_counts
+    expected = spark.createDataFrame([("A", "d", 5), ("B", "d", 0), ("C", "d", 3)], "i string, p string, source_rows long")
+    scanned = spark.createDataFrame([("A", "d", 5), ("C", "d", 2)], "i string, p string, written_rows long")
+    got = {r.i: (r.written_rows, r.ok) for r in reconcile_counts(expected, scanned, ["i", "p"]).collect()}
+    assert got == {"A": (5, True), "B": (0, True), "C": (2, False)}
