@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tablepack.estate.layout import ACCOUNT_DETAIL_JOB, LAYOUT_PERIOD
 from tablepack.functions.names import CHECK_SUFFIX, DATA_SUFFIX, VAL_SUFFIX, kind_of
-from tablepack.operators.audit import checked_retry, next_retry as next_retry_op
-from tablepack.operators.routes import JOB_COLUMNS
+from tablepack.operators.audit import checked_retry
 from tablepack.plans import export as ex
 from tablepack.plans.reconcile import reconcile_export as reconcile
 from tablepack.plans.sink import PackageResult, write_package as write

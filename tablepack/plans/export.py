@@ -27,7 +27,7 @@ from tablepack.operators.routes import VALID_MODES
 from tablepack.plans.sink import PackageResult, normalize_mode, write_package
 from tablepack.plans.store import AuditStore
 from tablepack.sources.package import data_file_counts
-from tablepack.sources.payload import fill_placeholders, payload_query, try_payload_query
+from tablepack.sources.payload import fill_placeholders, try_payload_query
 
 
 class ReconciliationError(RuntimeError):
