@@ -264,7 +264,7 @@ def _greedy_tables(sizes: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray,
 
 def _bucket_pieces(pdf: pd.DataFrame, cap: int, order: list[str], size_col: str) -> pd.DataFrame:
     """A bucket's effect as a function of the bytes already open when it starts."""
-    pdf = pdf.sort_values(order, kind="mergesort")
+    pdf = pdf.sort_values(order, kind="mergesort", na_position="first")
     sizes = pdf[size_col].to_numpy(dtype=np.int64)
     prefix, _, carry, closed = _greedy_tables(sizes, cap)
     m = len(sizes)
@@ -335,12 +335,17 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
     spark = records.sparkSession
     order = list(order_cols) + [size_col]
     g_expr = F.col(group_col).cast("string") if group_col else F.lit("")
-    # The walk reads the records three times (quantiles, summaries, cuts):
-    # write them once to the shared checkpoint folder.
+    # The walk reads the records three times (summaries, cuts and the count
+    # below): write them once to the shared checkpoint folder. Once written,
+    # a row's position is fixed, so it breaks ties between rows equal on the
+    # order key (such rows are interchangeable), and range partitions over
+    # (group, order, position) split even a key that holds most rows.
     shared_dir(spark)
     base = records.withColumn("_g", g_expr).checkpoint(eager=True)
     nb = num_buckets or bucket_count(base, GREEDY_BUCKET_ROWS)
-    keyed = base.withColumn("_b", range_bucket(base, order[0], nb))
+    ranged = base.withColumn("_t", F.monotonically_increasing_id()).repartitionByRange(nb, "_g", *order, "_t")
+    keyed = ranged.withColumn("_b", F.spark_partition_id()).checkpoint(eager=True)
+    order = order + ["_t"]
     slim = keyed.select("_g", "_b", *[c for c in order if c not in ("_g", "_b")])
 
     pieces = slim.groupBy("_g", "_b").applyInPandas(
@@ -359,7 +364,7 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
     out_schema = T.StructType(in_schema.fields + [T.StructField(file_col, T.LongType())])
 
     def cut(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
+        pdf = pdf.sort_values(order, kind="mergesort", na_position="first")
         sizes = pdf[size_col].to_numpy(dtype=np.int64)
         c = int(pdf["_carry_in"].iloc[0])
         fid = int(pdf["_open_id"].iloc[0])

@@ -140,3 +140,13 @@ def test_range_bucket_tree_matches_linear_count(spark):
     for r in got:
         want = 0 if r.x is None else bisect.bisect_left(cuts, r.x)
         assert r.b == want
+
+
+def test_greedy_with_a_hot_key_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(7, rng.randint(1, 9)) for _ in range(300)] + [(rng.randint(0, 20), rng.randint(1, 9)) for _ in range(60)]
+    df = spark.createDataFrame(rows, "k long, n_bytes long")
+    got = layout.roll_by_greedy(df, ["k"], 25, num_buckets=6)
+    ordered = sorted(rows)
+    want = sorted(zip([r[0] for r in ordered], [r[1] for r in ordered], greedy_ids([r[1] for r in ordered], 25)))
+    assert sorted((r.k, r.n_bytes, r.file_id) for r in got.collect()) == want
