@@ -10,9 +10,11 @@ Two rules cut an ordered stream of records into files of about ``cap`` bytes:
 * **greedy** -- the legacy rule: each record joins the current file,
   and a file closes once its bytes have strictly passed the cap.
 
-Both rules work on range buckets of the order key. Per-bucket totals form a
-small table (one row per bucket) whose prefix sums are broadcast back, and each
-bucket is then processed independently. Rows that are identical in every column
+Both rules work on range partitions of the whole order key (sampled by
+Spark's range partitioner), staged or checkpointed so that every later pass
+sees the same rows. Per-bucket totals form a small table (one row per bucket)
+whose prefix sums are broadcast back, and each bucket is then processed
+independently. Rows that are identical in every column
 are interchangeable, so the offset rule first collapses them into one row with a
 copy count (a partial aggregate that runs before any shuffle): a group of copies
 holding a large share of all rows then costs one row, and its copies are spread
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablepack.session import shared_dir, ship_with_tasks
+from tablepack.sources.staging import stage_by_partition
 
 ship_with_tasks(__name__)
 
@@ -103,36 +106,6 @@ def file_stats(planned: DataFrame, file_col: str = "file_id", size_col: str = "n
     )
 
 
-# --------------------------------------------------------------------------
-# range buckets
-
-
-def _below(x: Column, cuts: list, lo: int, hi: int) -> Column:
-    """How many of ``cuts[lo:hi]`` lie below ``x``, as a balanced comparison tree."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(x > F.lit(cuts[mid]), _below(x, cuts, mid + 1, hi)).otherwise(_below(x, cuts, lo, mid))
-
-
-def range_bucket(df: DataFrame, col: str, num_buckets: int, rel_error: float | None = None) -> Column:
-    """A bucket number that grows with ``col``, from approximate quantiles.
-
-    Only ``num_buckets - 1`` boundary values reach the driver; each row finds
-    its bucket with a logarithmic number of comparisons. Rows equal on ``col``
-    share a bucket, which is why callers collapse identical rows first.
-    NULLs fall in the first bucket, as they sort first.
-    """
-    if num_buckets <= 1 or not isinstance(df.schema[col].dataType, T.NumericType):
-        return F.lit(0)
-    probs = [i / num_buckets for i in range(1, num_buckets)]
-    err = rel_error if rel_error is not None else 1.0 / (4 * num_buckets)
-    cuts = sorted(set(v for v in df.approxQuantile(col, probs, err) if v is not None))
-    if not cuts:
-        return F.lit(0)
-    return _below(F.col(col), cuts, 0, len(cuts)).cast("int")
-
-
 # --------------------------------------------------------------------------
 # offset rule
 
@@ -150,12 +123,16 @@ def roll_by_offset(records: DataFrame, order_cols: Sequence[str], cap: int,
         raise ValueError("cap must be positive")
     cols = list(records.columns)
     order = list(order_cols) + [size_col] + [c for c in cols if c not in order_cols and c != size_col]
-    # Later steps read the grouped rows several times: write them once to the
-    # shared checkpoint folder, which also cuts the lineage.
+    # Identical rows collapse into one row with a copy count (a partial
+    # aggregate before any shuffle). The grouped rows are read several times,
+    # so they are written once to the shared checkpoint folder.
     shared_dir(records.sparkSession)
     groups = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w")).checkpoint(eager=True)
     nb = num_buckets or bucket_count(groups, OFFSET_BUCKET_ROWS)
-    groups = groups.withColumn("_b", range_bucket(groups, order[0], nb))
+    # Range partitions over the whole order key, staged bucketed by partition
+    # id: the running-sum window then reads each range without a shuffle.
+    ranged = groups.repartitionByRange(nb, *order).withColumn("_b", F.spark_partition_id())
+    groups = stage_by_partition(ranged, "_b")
 
     n = F.col(size_col)
     w = F.col("_w")

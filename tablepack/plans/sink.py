@@ -41,6 +41,7 @@ from tablepack.functions.render import (
 from tablepack.operators.layout import GIB, floor_div
 from tablepack.session import enable_java_charsets
 from tablepack.sources.fs import HadoopFS
+from tablepack.sources.staging import stage_by_partition
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 RENAME_THREADS = 16
@@ -149,23 +150,14 @@ def spread(payload: DataFrame) -> DataFrame:
     return payload.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in payload.columns]))
 
 
-def _materialize(spark: SparkSession, records: DataFrame, path: str) -> tuple[DataFrame, str]:
+def _materialize(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
     """Write records once, bucketed by their source partition, and read them back."""
     tagged = records.select(
         "body", "n_bytes",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    # One bucket per source partition, up to Spark's bucket limit; beyond it
-    # several partitions share a bucket, which still keeps each partition whole.
-    limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
-    buckets = max(1, min(tagged.rdd.getNumPartitions(), limit))
-    table = f"tablepack_records_{uuid.uuid4().hex}"
-    # Staged records are nearly all distinct: dictionary pages would only cost time.
-    (tagged.write.format("parquet").bucketBy(buckets, "_part")
-     .option("parquet.enable.dictionary", "false")
-     .option("path", path).mode("errorifexists").saveAsTable(table))
-    return spark.table(table), table
+    return stage_by_partition(tagged, "_part", path)
 
 
 def _file_ids(mat: DataFrame, starts: DataFrame, cap: int, oversized: bool,
@@ -230,14 +222,11 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
         return PackageResult(directory, run, written=False)
 
     staging = f"{directory}/_staging-{uuid.uuid4().hex}"
-    table = None
     try:
-        mat, table = _materialize(spark, records, f"{staging}/records")
+        mat = _materialize(spark, records, f"{staging}/records")
         files = _stage_files(spark, mat, run, staging, cap, codec)
         _publish(fs, directory, staging, run, files, existing, save_mode, codec)
     finally:
-        if table:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
         if fs.exists(staging):
             fs.delete(staging, recursive=True)
     return PackageResult(directory, run, written=True, files=files)

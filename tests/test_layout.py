@@ -130,18 +130,6 @@ def test_identical_rows_spread_over_files(spark):
     assert sorted((r.record_id, r.n_bytes, r.file_id) for r in got.collect()) == expected
 
 
-def test_range_bucket_tree_matches_linear_count(spark):
-    import bisect
-    rng = random.Random(11)
-    values = [rng.randint(-500, 500) for _ in range(2000)] + [None, -10_000, 10_000]
-    df = spark.createDataFrame([(v,) for v in values], "x long")
-    cuts = sorted({float(v) for v in df.approxQuantile("x", [i / 100 for i in range(1, 100)], 0.0025)})
-    got = df.select("x", layout._below(F.col("x"), cuts, 0, len(cuts)).alias("b")).collect()
-    for r in got:
-        want = 0 if r.x is None else bisect.bisect_left(cuts, r.x)
-        assert r.b == want
-
-
 def test_greedy_with_a_hot_key_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(7, rng.randint(1, 9)) for _ in range(300)] + [(rng.randint(0, 20), rng.randint(1, 9)) for _ in range(60)]
