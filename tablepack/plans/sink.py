@@ -45,6 +45,8 @@ from tablepack.sources.staging import stage_by_partition
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 RENAME_THREADS = 16
+# Folder, inside a package folder, that keeps the files a later run replaced.
+SUPERSEDED_DIR = "_superseded"
 PACKAGE_SUFFIXES = (".DATA.gz", ".VAL", ".CHECK")
 
 
@@ -194,7 +196,8 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
     ``append`` adds files beside them, ``ignore`` writes nothing when package
     files exist, ``errorifexists`` fails then. A run re-using the name of an
     earlier attempt that never finished (same interface, period and retry)
-    replaces that attempt's files.
+    replaces that attempt's files. Replaced files are moved into
+    ``_superseded/`` inside the folder, not deleted.
     """
     spark = payload.sparkSession
     interface = _require(interface, "table")
@@ -320,9 +323,15 @@ def _publish(fs: HadoopFS, directory: str, staging: str, run: RunName, files: li
              existing, save_mode: str, codec: str) -> None:
     """Move staged files to their package names: DATA, then VAL, then CHECK."""
     fs.mkdirs(directory)
-    for entry in existing:
-        if save_mode == "overwrite" or _same_run(entry.name, run):
-            fs.delete(entry.path)
+    # Earlier package files this run replaces -- all of them under overwrite,
+    # and an unfinished earlier attempt of this same run otherwise -- are moved
+    # into a per-run folder under _superseded/, never deleted.
+    replaced = [e for e in existing if save_mode == "overwrite" or _same_run(e.name, run)]
+    if replaced:
+        aside = f"{directory}/{SUPERSEDED_DIR}/{run.run_stem}-{uuid.uuid4().hex[:8]}"
+        fs.mkdirs(aside)
+        for entry in replaced:
+            fs.rename(entry.path, f"{aside}/{entry.name}")
     # Renames are metadata calls; run them concurrently, all DATA before any VAL.
     with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
         list(pool.map(lambda e: fs.rename(_single_part(fs, f"{staging}/data/file_id={e.file_id}"),

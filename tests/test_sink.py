@@ -86,6 +86,11 @@ def test_save_modes(spark, scratch, mode, second_fails, expect):
     assert retries == expect
     checks = [n for n in _files(scratch) if n.endswith(".CHECK")]
     assert len(checks) == len(expect)
+    if mode == "overwrite":
+        # the first run's files are kept aside, not deleted
+        kept = [n for _, _, names in os.walk(os.path.join(scratch, "_superseded")) for n in names
+                if not n.startswith(".")]
+        assert sorted(kept) == sorted(n.replace("20241205.20241204.01", "20241204.20241203.00") for n in _files(scratch))
 
 
 def test_failed_write_leaves_no_check(spark, scratch):
