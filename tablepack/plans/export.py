@@ -209,7 +209,9 @@ def export_job(spark: SparkSession, job: ExportJob, period: str, store: AuditSto
         return RunOutcome(job.table_name, period, retry, result.check_name, 0, 0, 0, 0, True, run_uuid,
                           directory, written=False, package=result)
     store.append_rows("file_log", [(run_uuid, job.table_name, f.data_name, "1") for f in result.files])
-    source = expected_rows(spark, job, payload, basis)
+    # The payload's row count was taken when its rows were staged, so the
+    # query does not run a second time; the table basis counts its table.
+    source = result.n_rows if basis == "payload" else expected_rows(spark, job, payload, basis)
     written = written_rows(spark, result)
     ok = source == written
     store.append_rows("check_log", [check_row(job.table_name, period, retry, source, written)])
