@@ -72,9 +72,17 @@ class RunName:
         return f"{self.run_stem}.{CHECK_BATCH_FILE}.{self.region}{CHECK_SUFFIX}"
 
 
+def padded(number: Column, width: int) -> Column:
+    """A number as text of at least ``width`` digits (never truncated); NULL stays NULL.
+
+    ``format_string`` alone would print a NULL argument as the text ``null``.
+    """
+    return F.when(number.isNotNull(), F.format_string(f"%0{width}d", number))
+
+
 def retry_text(retry: Column) -> Column:
     """Retry number as text of at least two digits."""
-    return F.format_string("%02d", retry)
+    return padded(retry, 2)
 
 
 def check_name_col(interface: Column, created: Column, period: Column, retry: Column) -> Column:
@@ -89,7 +97,7 @@ def data_name_col(interface: Column, created: Column, period: Column, retry: Col
     """DATA file name from its fields."""
     return F.concat(
         interface, F.lit("."), created, F.lit("."), period, F.lit("."), retry_text(retry),
-        F.lit(f".{BATCH}."), F.format_string("%03d", file_id), F.lit(f".{REGION}{DATA_SUFFIX}"),
+        F.lit(f".{BATCH}."), padded(file_id, 3), F.lit(f".{REGION}{DATA_SUFFIX}"),
     )
 
 
