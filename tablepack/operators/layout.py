@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablepack.session import shared_dir, ship_with_tasks
+from tablepack.operators.joins import join_small
 from tablepack.sources.staging import stage_by_partition
 
 ship_with_tasks(__name__)
@@ -144,7 +145,7 @@ def roll_by_offset(records: DataFrame, order_cols: Sequence[str], cap: int,
     ).select("_b", "_bstart")
     within = Window.partitionBy("_b").orderBy(*order).rowsBetween(_UNBOUNDED, -1)
     placed = (
-        groups.join(F.broadcast(stats), "_b")
+        join_small(groups, stats, "_b", rows=nb)
         .withColumn("_o", (F.col("_bstart") + F.coalesce(F.sum(group_bytes).over(within), F.lit(0))).cast("bigint"))
     )
     # Ids skipped by records of at least cap bytes; telescoping over a group's copies.
@@ -157,7 +158,7 @@ def roll_by_offset(records: DataFrame, order_cols: Sequence[str], cap: int,
     skip_stats = skip_stats.withColumn(
         "_bskip", F.coalesce(F.sum("_bs").over(Window.orderBy("_b").rowsBetween(_UNBOUNDED, -1)), F.lit(0))
     ).select("_b", "_bskip")
-    placed = placed.join(F.broadcast(skip_stats), "_b").withColumn(
+    placed = join_small(placed, skip_stats, "_b", rows=nb).withColumn(
         "_base", (F.col("_bskip") + F.col("_skip_before")).cast("bigint")
     )
     return _expand_offset_groups(placed, cols, cap, size_col, file_col)
@@ -337,7 +338,7 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
     chain_df = spark.createDataFrame(chain, "_g string, _b int, _carry_in long, _open_id long")
 
     cols = list(records.columns)
-    in_schema = keyed.join(F.broadcast(chain_df), ["_g", "_b"]).schema
+    in_schema = keyed.join(chain_df, ["_g", "_b"]).schema
     out_schema = T.StructType(in_schema.fields + [T.StructField(file_col, T.LongType())])
 
     def cut(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -355,7 +356,7 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
         pdf[file_col] = ids
         return pdf
 
-    joined = keyed.join(F.broadcast(chain_df), ["_g", "_b"])
+    joined = join_small(keyed, chain_df, ["_g", "_b"], rows=len(chain))
     return joined.groupBy("_g", "_b").applyInPandas(cut, schema=out_schema).select(*cols, file_col)
 
 
@@ -377,7 +378,7 @@ def pack_remainders(records: DataFrame, part_col: str, order_cols: Sequence[str]
     ranges = file_id_ranges(partition_bytes(records, part_col, size_col, name=part_col), cap,
                             part_col=part_col, size_col=size_col)
     local = roll_by_greedy(records, order_cols, cap, size_col=size_col, group_col=part_col, file_col="_local")
-    placed = local.join(F.broadcast(ranges), part_col).checkpoint(eager=True)
+    placed = join_small(local, ranges, part_col).checkpoint(eager=True)
     cols = list(records.columns)
     full = placed.where(F.col("_local") <= F.col("n_full")).select(
         *cols, (F.col("first_id") + F.col("_local") - 1).cast("bigint").alias(file_col)

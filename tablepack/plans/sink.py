@@ -38,6 +38,7 @@ from tablepack.functions.names import CODEC_SUFFIX, RunName
 from tablepack.functions.render import (
     check_supported, delimited_line, drop_meta_columns, encoded_body, field_text, text_flags,
 )
+from tablepack.operators.joins import join_small
 from tablepack.operators.layout import GIB, floor_div
 from tablepack.session import enable_java_charsets
 from tablepack.sources.fs import HadoopFS
@@ -163,10 +164,14 @@ def _materialize(spark: SparkSession, records: DataFrame, path: str) -> DataFram
 
 
 def _file_ids(mat: DataFrame, starts: DataFrame, cap: int, oversized: bool,
-              skip_starts: DataFrame | None) -> DataFrame:
-    """Attach global offset, raw file id and final file id to every record."""
+              skip_starts: DataFrame | None, n_parts: int) -> DataFrame:
+    """Attach global offset, raw file id and final file id to every record.
+
+    ``starts`` and ``skip_starts`` have one row per source partition
+    (``n_parts`` of them).
+    """
     before = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    placed = mat.join(F.broadcast(starts), "_part").withColumn(
+    placed = join_small(mat, starts, "_part", rows=n_parts).withColumn(
         "_o", (F.col("_start") + F.coalesce(F.sum("n_bytes").over(before), F.lit(0))).cast("bigint")
     )
     placed = placed.withColumn("_raw", (floor_div(F.col("_o"), cap) + 1).cast("bigint"))
@@ -176,7 +181,7 @@ def _file_ids(mat: DataFrame, starts: DataFrame, cap: int, oversized: bool,
         placed = (
             placed.withColumn("_skip", skip.cast("bigint"))
             .withColumn("_sb", F.coalesce(F.sum("_skip").over(before), F.lit(0)))
-            .join(F.broadcast(skip_starts), "_part")
+            .transform(lambda df: join_small(df, skip_starts, "_part", rows=n_parts))
             .withColumn("file_id", (F.col("_raw") - F.col("_skip_start") - F.col("_sb")).cast("int"))
         )
     else:
@@ -259,7 +264,7 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
 
     skip_starts = None
     if oversized:
-        slim = _file_ids(mat.select("_part", "_pos", "n_bytes"), starts, cap, False, None)
+        slim = _file_ids(mat.select("_part", "_pos", "n_bytes"), starts, cap, False, None, len(rows))
         n, o = F.col("n_bytes"), F.col("_o")
         per_part = slim.groupBy("_part").agg(
             F.sum(F.when(n >= cap, floor_div(o + n, cap) - floor_div(o, cap) - 1).otherwise(0)).alias("s")
@@ -272,7 +277,7 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
         skip_starts = spark.createDataFrame(srows, "_part int, _skip_start long")
 
     # Manifest: a pass over the three small columns only.
-    slim = _file_ids(mat.select("_part", "_pos", "n_bytes"), starts, cap, oversized, skip_starts)
+    slim = _file_ids(mat.select("_part", "_pos", "n_bytes"), starts, cap, oversized, skip_starts, len(rows))
     manifest = slim.groupBy("file_id").agg(
         F.sum("n_bytes").alias("n_bytes"), F.count(F.lit(1)).alias("n_rows")
     ).collect()
@@ -283,7 +288,7 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
         key=lambda e: e.file_id,
     )
 
-    planned = _file_ids(mat, starts, cap, oversized, skip_starts)
+    planned = _file_ids(mat, starts, cap, oversized, skip_starts, len(rows))
     raw = F.col("_raw")
     in_place = ((raw - 1) * cap >= F.col("_start")) & (raw * cap <= F.col("_start") + F.col("_bytes"))
     out_cols = [F.col("file_id"), F.col("body").cast("string").alias("value")]
