@@ -83,3 +83,18 @@ def test_totals_from_sidecars(spark):
 def test_size_label_parsing(spark, content, n):
     df = spark.createDataFrame([("/d/x.VAL", 1, T0, content)], "path string, length long, modification_time timestamp_ntz, content string")
     assert outbox.size_labels(df).first().n_bytes == n
+
+
+def test_listing_a_written_outbox(spark, scratch):
+    import os
+    from tablepack.plans.sink import write_package
+    df = spark.range(0, 3000).selectExpr("id", "concat('row-', id) AS v")
+    folder = os.path.join(scratch, "out", "wtx_a")
+    write_package(df, folder, "WTX_A", "20240101", 0, created="20240102", cap=8000)
+    write_package(df.limit(10), folder, "WTX_A", "20240102", 0, created="20240103", mode="append")
+    listing = outbox.list_outbox(spark, os.path.join(scratch, "out"))
+    packages = outbox.package_completeness(listing).collect()
+    assert len(packages) == 2 and all(p.complete for p in packages)
+    totals = {r.check_name: r.n_rows for r in outbox.package_totals_from_sidecars(listing).collect()}
+    assert sorted(totals.values()) == [10, 3000]
+    assert all(r.ok for r in outbox.verify_check_markers(listing).collect())
