@@ -10,15 +10,16 @@ How it runs:
 1. The payload is checked (unsupported column types fail before anything is
    written), rendered and encoded in the JVM.
 2. The encoded records are written once as a bucketed table under a staging
-   folder, one bucket per source partition, tagged with their partition and
-   position. This cuts the lineage, so re-executed tasks see identical rows,
-   and the bucketing lets the running-sum window read each partition without a
-   shuffle.
-3. Per-partition byte totals (one row per partition) give each partition's
-   first byte offset; a running sum inside each partition gives every record's
-   global offset, hence its file id.
-4. Files lying wholly inside one partition are written where they are; only
-   files that straddle a partition boundary are shuffled by file id. Every file
+   folder, tagged with their position and their segment (up to 2^20
+   consecutive rows of one source partition). This cuts the lineage, so
+   re-executed tasks see identical rows, and the bucketing lets the
+   running-sum window read each segment without a shuffle; an oversized
+   source partition is spread over many segments and tasks.
+3. Per-segment byte totals (one row per segment) give each segment's first
+   byte offset; a running sum inside each segment gives every record's global
+   offset, hence its file id.
+4. Files lying wholly inside one segment are written where they are; only
+   files that straddle a segment boundary are shuffled by file id. Every file
    id is therefore written by exactly one task, as one part file.
 5. Staged part files are renamed to package names, then VALs, then CHECK.
    The save mode is applied only after staging succeeded.
@@ -153,21 +154,31 @@ def spread(payload: DataFrame) -> DataFrame:
     return payload.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in payload.columns]))
 
 
+# Records are staged and placed in segments of this many consecutive rows of a
+# source partition (2^SEGMENT_BITS), so an oversized partition is spread over
+# many tasks instead of one.
+SEGMENT_BITS = 20
+
+
 def _materialize(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
-    """Write records once, bucketed by their source partition, and read them back."""
-    tagged = records.select(
-        "body", "n_bytes",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_pos"),
+    """Write records once, bucketed by segment, and read them back.
+
+    ``_pos`` is the row's position (partition in the high bits, row index in
+    the low bits); ``_part`` is its segment, ``_pos`` without the low
+    ``SEGMENT_BITS`` bits, so segments follow the order of positions.
+    """
+    tagged = records.select("body", "n_bytes", F.monotonically_increasing_id().alias("_pos")).withColumn(
+        "_part", F.shiftright("_pos", SEGMENT_BITS)
     )
-    return stage_by_partition(tagged, "_part", path)
+    cores = spark.sparkContext.defaultParallelism
+    return stage_by_partition(tagged, "_part", path, buckets=max(tagged.rdd.getNumPartitions(), 4 * cores))
 
 
 def _file_ids(mat: DataFrame, starts: DataFrame, cap: int, oversized: bool,
               skip_starts: DataFrame | None, n_parts: int) -> DataFrame:
     """Attach global offset, raw file id and final file id to every record.
 
-    ``starts`` and ``skip_starts`` have one row per source partition
+    ``starts`` and ``skip_starts`` have one row per staged segment
     (``n_parts`` of them).
     """
     before = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -259,7 +270,7 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
     for r in stats:
         rows.append((int(r["_part"]), acc, int(r["b"])))
         acc += int(r["b"])
-    starts = spark.createDataFrame(rows, "_part int, _start long, _bytes long")
+    starts = spark.createDataFrame(rows, "_part long, _start long, _bytes long")
     oversized = max(int(r["m"]) for r in stats) >= cap
 
     skip_starts = None
@@ -274,7 +285,7 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
         for r in per_part:
             srows.append((int(r["_part"]), sacc))
             sacc += int(r["s"])
-        skip_starts = spark.createDataFrame(srows, "_part int, _skip_start long")
+        skip_starts = spark.createDataFrame(srows, "_part long, _skip_start long")
 
     # Manifest: a pass over the three small columns only.
     slim = _file_ids(mat.select("_part", "_pos", "n_bytes"), starts, cap, oversized, skip_starts, len(rows))

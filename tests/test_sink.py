@@ -183,3 +183,20 @@ def test_reconcile_counts(spark):
     scanned = spark.createDataFrame([("A", "d", 5), ("C", "d", 2)], "i string, p string, written_rows long")
     got = {r.i: (r.written_rows, r.ok) for r in reconcile_counts(expected, scanned, ["i", "p"]).collect()}
     assert got == {"A": (5, True), "B": (0, True), "C": (2, False)}
+
+
+def test_one_oversized_partition_is_cut_in_segments(spark, scratch, monkeypatch):
+    from tablepack.plans import sink
+    monkeypatch.setattr(sink, "SEGMENT_BITS", 6)
+    # one partition holds nearly all rows; the rest are spread thin
+    hot = spark.range(0, 3000, numPartitions=1).select("id", F.lit("hot").alias("v"))
+    cold = spark.range(3000, 3040, numPartitions=4).select("id", F.lit("cold").alias("v"))
+    df = hot.union(cold)
+    result = write_package(df, scratch, "H", "20240101", 0, created="20240102", cap=3000)
+    ids = [f.file_id for f in result.files]
+    assert ids == list(range(1, len(ids) + 1)) and sum(f.n_rows for f in result.files) == 3040
+    largest = max(len(f"{i}\thot") + 2 for i in range(3040))
+    for f in result.files[:-1]:
+        assert 3000 - largest < f.n_bytes < 3000 + largest
+    back = package_scan(spark, result.data_paths, df.schema).select("id", "v")
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
