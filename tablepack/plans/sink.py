@@ -136,6 +136,12 @@ def record_frame(payload: DataFrame, on_delimiter: str = "fail", null_text: str
 SPREAD_MIN_BYTES = 4 << 20
 
 
+def size_estimate(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame, in bytes (for a table scan,
+    its size on disk)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(payload: DataFrame) -> DataFrame:
     """Spread a large payload that arrives in fewer partitions than the session
     has cores, so rendering, encoding, staging and writing use all of them.
@@ -148,8 +154,7 @@ def spread(payload: DataFrame) -> DataFrame:
     cores = payload.sparkSession.sparkContext.defaultParallelism
     if not payload.columns or payload.rdd.getNumPartitions() >= cores:
         return payload
-    estimate = payload._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimate)) < SPREAD_MIN_BYTES:
+    if size_estimate(payload) < SPREAD_MIN_BYTES:
         return payload
     return payload.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in payload.columns]))
 
@@ -158,6 +163,8 @@ def spread(payload: DataFrame) -> DataFrame:
 # source partition (2^SEGMENT_BITS), so an oversized partition is spread over
 # many tasks instead of one.
 SEGMENT_BITS = 20
+# Payloads Catalyst estimates at least this large get spare buckets for segments.
+SEGMENTED_MIN_BYTES = 256 << 20
 
 
 def _materialize(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
@@ -170,8 +177,13 @@ def _materialize(spark: SparkSession, records: DataFrame, path: str) -> DataFram
     tagged = records.select("body", "n_bytes", F.monotonically_increasing_id().alias("_pos")).withColumn(
         "_part", F.shiftright("_pos", SEGMENT_BITS)
     )
-    cores = spark.sparkContext.defaultParallelism
-    return stage_by_partition(tagged, "_part", path, buckets=max(tagged.rdd.getNumPartitions(), 4 * cores))
+    partitions = tagged.rdd.getNumPartitions()
+    buckets = partitions
+    if size_estimate(records) >= SEGMENTED_MIN_BYTES:
+        # Large payloads may have oversized partitions: leave room to spread
+        # their segments. Small ones keep one bucket per partition.
+        buckets = max(partitions, 4 * spark.sparkContext.defaultParallelism)
+    return stage_by_partition(tagged, "_part", path, buckets=buckets)
 
 
 def _file_ids(mat: DataFrame, starts: DataFrame, cap: int, oversized: bool,

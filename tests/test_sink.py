@@ -188,6 +188,7 @@ def test_reconcile_counts(spark):
 def test_one_oversized_partition_is_cut_in_segments(spark, scratch, monkeypatch):
     from tablepack.plans import sink
     monkeypatch.setattr(sink, "SEGMENT_BITS", 6)
+    monkeypatch.setattr(sink, "SEGMENTED_MIN_BYTES", 0)
     # one partition holds nearly all rows; the rest are spread thin
     hot = spark.range(0, 3000, numPartitions=1).select("id", F.lit("hot").alias("v"))
     cold = spark.range(3000, 3040, numPartitions=4).select("id", F.lit("cold").alias("v"))
