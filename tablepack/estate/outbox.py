@@ -48,6 +48,12 @@ def sidecar_vs_run_log(spark: SparkSession, root: str) -> DataFrame:
     return ops.sidecar_vs_run_log(read_table(spark, root, "run_log"), _listing(spark, root))
 
 
+def file_log_vs_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Successful runs whose logged DATA files disagree with their package on disk."""
+    return ops.file_log_vs_outbox(read_table(spark, root, "run_log"), read_table(spark, root, "file_log"),
+                                  _listing(spark, root))
+
+
 def compression_ratio_by_interface(spark: SparkSession, root: str) -> DataFrame:
     """How much gzip shrinks each interface's DATA files."""
     return ops.compression_ratio_by_interface(_listing(spark, root))

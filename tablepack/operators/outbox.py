@@ -366,3 +366,56 @@ SELECT interface, CAST(count(*) AS BIGINT) AS n_files, CAST(sum(length) AS BIGIN
        CASE WHEN sum(n_bytes) = 0 THEN NULL ELSE CAST(sum(length) AS DOUBLE) / sum(n_bytes) END AS ratio
 FROM pairs GROUP BY interface
 """
+
+
+def file_log_vs_outbox(run_log: DataFrame, file_log: DataFrame, listing: DataFrame) -> DataFrame:
+    """Successful runs whose logged DATA files and the DATA files of their
+    package on disk disagree.
+
+    A run's package is found by its folder (``local_path`` without trailing
+    slashes) and the stem of its CHECK name. Per run: files logged, files on
+    disk, logged but missing on disk, on disk but not logged.
+    """
+    runs = run_log.where(F.col("status") == "1").select(
+        "uuid", F.regexp_replace("local_path", "/+$", "").alias("dir"),
+        F.regexp_replace("check_file_name", r"\.000\.000\.[^.]*\.CHECK$", "").alias("run_stem"),
+    ).distinct()
+    logged = file_log.select("uuid", F.col("file_name").alias("name")).distinct()
+    data = package_files(listing).where(F.col("kind") == "DATA").select(
+        "dir", F.col("file_name").alias("name"),
+        F.regexp_replace("stem", r"\.[^.]+\.[^.]+\.[^.]+$", "").alias("run_stem"),
+    )
+    on_disk = runs.join(data, ["dir", "run_stem"]).select("uuid", "name")
+    both = logged.join(runs.select("uuid").distinct(), "uuid").withColumn("_l", F.lit(1)).join(
+        on_disk.withColumn("_d", F.lit(1)), ["uuid", "name"], "full_outer"
+    )
+    per_run = both.groupBy("uuid").agg(
+        F.count("_l").cast("bigint").alias("n_logged"),
+        F.count("_d").cast("bigint").alias("n_on_disk"),
+        F.sum(F.when(F.col("_d").isNull(), 1).otherwise(0)).cast("bigint").alias("missing_on_disk"),
+        F.sum(F.when(F.col("_l").isNull(), 1).otherwise(0)).cast("bigint").alias("unlogged_on_disk"),
+    )
+    return runs.join(per_run, "uuid").where(
+        (F.col("missing_on_disk") > 0) | (F.col("unlogged_on_disk") > 0)
+    ).select("uuid", "dir", "n_logged", "n_on_disk", "missing_on_disk", "unlogged_on_disk")
+
+
+FILE_LOG_VS_OUTBOX_SQL = "WITH " + _FILES_SQL + """,
+runs AS (SELECT DISTINCT uuid, regexp_replace(local_path, '/+$', '') AS dir,
+                regexp_replace(check_file_name, '\\.000\\.000\\.[^.]*\\.CHECK$', '') AS run_stem
+         FROM run_log WHERE status = '1'),
+logged AS (SELECT DISTINCT f.uuid, f.file_name AS name FROM file_log f JOIN (SELECT DISTINCT uuid FROM runs) r USING (uuid)),
+data AS (SELECT dir, file_name AS name, regexp_replace(stem, '\\.[^.]+\\.[^.]+\\.[^.]+$', '') AS run_stem
+         FROM files WHERE kind = 'DATA'),
+on_disk AS (SELECT r.uuid, d.name FROM runs r JOIN data d USING (dir, run_stem)),
+both_ AS (SELECT coalesce(l.uuid, o.uuid) AS uuid, l.name AS ln, o.name AS dn
+          FROM logged l FULL OUTER JOIN on_disk o ON l.uuid = o.uuid AND l.name = o.name),
+per AS (SELECT uuid, count(ln) AS n_logged, count(dn) AS n_on_disk,
+               sum(CASE WHEN dn IS NULL THEN 1 ELSE 0 END) AS missing_on_disk,
+               sum(CASE WHEN ln IS NULL THEN 1 ELSE 0 END) AS unlogged_on_disk
+        FROM both_ GROUP BY uuid)
+SELECT r.uuid, r.dir, CAST(p.n_logged AS BIGINT) AS n_logged, CAST(p.n_on_disk AS BIGINT) AS n_on_disk,
+       CAST(p.missing_on_disk AS BIGINT) AS missing_on_disk, CAST(p.unlogged_on_disk AS BIGINT) AS unlogged_on_disk
+FROM runs r JOIN per p USING (uuid)
+WHERE p.missing_on_disk > 0 OR p.unlogged_on_disk > 0
+"""
