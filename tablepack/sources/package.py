@@ -53,16 +53,19 @@ def small_file_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def package_scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType,
+def package_scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None,
                  charset: str = "GBK", null_text: str = "null") -> DataFrame:
-    """DATA files read back as typed rows: ``file_name`` plus ``schema``'s columns.
+    """DATA files read back: ``file_name`` plus ``schema``'s columns.
 
     Each CR LF-ended line is decoded, split on TAB and cast field by field; the
-    text ``null`` reads back as NULL.
+    text ``null`` reads back as NULL. Without a schema, each line comes back
+    decoded as one ``line`` column.
     """
     enable_java_charsets(spark)
     lines = data_lines(spark, paths)
     text = F.decode(F.col("value").cast("binary"), charset)
+    if schema is None:
+        return lines.select("file_name", text.alias("line"))
     split = lines.select("file_name", F.split(text, "\t", -1).alias("_fields"))
     cols = []
     for i, f in enumerate(schema.fields):

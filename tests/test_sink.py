@@ -201,3 +201,11 @@ def test_one_oversized_partition_is_cut_in_segments(spark, scratch, monkeypatch)
         assert 3000 - largest < f.n_bytes < 3000 + largest
     back = package_scan(spark, result.data_paths, df.schema).select("id", "v")
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_scan_without_schema_returns_decoded_lines(spark, scratch):
+    # Chinese text is made up for the test; it encodes to two bytes per character in GBK.
+    df = spark.createDataFrame([(1, "中文"), (2, "abc")], "id int, v string")
+    result = write_package(df, scratch, "S", "20240101", 0, created="20240102")
+    lines = sorted(r.line for r in package_scan(spark, result.data_paths).collect())
+    assert lines == ["1\t中文", "2\tabc"]
