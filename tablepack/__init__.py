@@ -17,6 +17,8 @@ Sub-packages:
 * ``plans``     -- whole jobs: writing packages, export runs, reconciliation,
   delivery, job migration
 * ``streaming`` -- Structured Streaming jobs over the outbox and the run log
+* ``estate``    -- ready-to-run jobs over a folder of estate tables, each a
+  function of (spark, folder) returning a DataFrame
 """
 
 __version__ = "0.1.0"
