@@ -96,3 +96,12 @@ def test_encoded_size_law(spark, sf0001):
     n = [r[0] for r in sizes.collect()]
     assert len(c) == len(n)
     assert sorted(n) and min(n) >= 2
+
+
+def test_gbk_loss_counts_code_points(spark):
+    from tablepack.operators.quality import gbk_unmappable_values
+    # Made-up values: emoji and ß have no GBK code, € and é do, and real
+    # question marks must not be counted as losses.
+    df = spark.createDataFrame([("a😀ß",), ("a😀ß",), ("€é",), ("why?😀",), ("plain?",), (None,)], "v string")
+    got = {r.value: (r.n_lost, r.n_rows) for r in gbk_unmappable_values(df).collect()}
+    assert got == {"a😀ß": (2, 2), "why?😀": (1, 1)}
