@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tablepack.llm.common import in_slices
 
 CHUNK_CHARS = 32_768
+# Distinct words whose pieces a task keeps at hand.
+KNOWN_WORDS = 400_000
 # No piece goes on from another character to a space, so the best cut of a text is that of its words.
 _UNIT = r" *[^ {0}]+| +{1}"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -55,20 +57,24 @@ class Vocabulary:
         self.longest = max(map(len, self.pieces))
         # Every beginning of a piece is a key, too, so that a search can end early.
         self.starts = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
+        self.scores, self.lengths = np.zeros(size), np.zeros(size, np.int64)
+        for piece, (i, score) in self.pieces.items():
+            self.scores[i], self.lengths[i] = score, len(piece)
         self.hashed = [self._by_hash(n) for n in range(1, self.longest + 1)]
         self.byte_score = min(scores) - 10
+        self.scores[list(self.bytes.values())] = self.byte_score
         # Nor, in most vocabularies, does any piece hold a line feed.
         self.unit = re.compile(_UNIT.format(*(("", "") if any("\n" in p for p in self.pieces) else ("\n", "|\n"))))
-        self.known: dict[str, tuple[float, tuple[int, ...]]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _by_hash(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted hashes, ids and scores of the pieces of n characters."""
-        some = [(p, *v) for p, v in self.pieces.items() if len(p) == n] or [("\0" * n, 0, -math.inf)]
+    def _by_hash(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes of all n-character beginnings of pieces, and the piece's id where one is whole, else -1."""
+        some = [(p, v[0] if v else -1) for p, v in self.starts.items() if len(p) == n]
         hashes = np.zeros(len(some), np.uint64)
-        for column in np.array([p for p, _, _ in some]).view(np.uint32).reshape(len(some), n).T:
+        for column in np.array([p for p, _ in some]).view(np.uint32).reshape(len(some), n).T:
             hashes = hashes * _BASE + column.astype(np.uint64)
         order = np.argsort(hashes)
-        return hashes[order], np.array([i for _, i, _ in some])[order], np.array([s for _, _, s in some], float)[order]
+        return hashes[order], np.array([i for _, i in some], np.int32)[order]
 
     def paths(self, text: str, start: int, stop: int) -> tuple[list[float], list[int]]:
         """Best scores of reaching each position from ``start`` by pieces that begin before ``stop``, and the piece's length."""
@@ -102,63 +108,72 @@ class Vocabulary:
             end -= length[end]
         return [i for ids in reversed(out) for i in ids]
 
-    def units(self, texts: list[str]) -> list[list[str]]:
-        """Each text's words with the spaces before them; afterwards all of them are in ``known``."""
+    def units(self, texts: list[str]) -> list[list[bytes]]:
+        """The ids of the best pieces, as bytes of int32, of each word of each text; a word takes the spaces before it."""
         units = [self.unit.findall(t) for t in texts]
         new = {u for one in units for u in one if u not in self.known}
-        if len(self.known) + len(new) > 800_000:
+        if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = {u for one in units for u in one}
         in_order = sorted(new, key=len)
-        for at in range(0, len(in_order), 4096):
-            self._learn(in_order[at:at + 4096])
-        return units
+        short = bisect_right(in_order, 4 * self.longest, key=len)
+        for at in range(0, short, 8192):
+            self._learn(in_order[at:min(at + 8192, short)])
+        for unit in in_order[short:]:
+            self._learn_alone(unit)
+        return [[self.known[u] for u in one] for one in units]
+
+    def _learn_alone(self, unit: str) -> None:
+        self.known[unit] = np.array(self.walk(unit, self.paths(unit, 0, len(unit))[1], 0, len(unit)), np.int32).tobytes()
 
     def _learn(self, units: list[str]) -> None:
-        """Find the best pieces of many units of similar length at once, and keep them in ``known``.
+        """Find the best pieces of many words at once, and keep them in ``known``.
 
-        Does for all units what ``paths`` and ``walk`` do for one, with pieces
-        looked up by a hash of their characters.
+        Does for all words what ``paths`` and ``walk`` do for one. Pieces are
+        looked up by a hash of their characters, longer and longer ones only
+        where a piece goes on.
         """
-        if len(units[-1]) > 4 * self.longest:
-            for unit in [u for u in units if len(u) > 4 * self.longest]:
-                scores, lengths = self.paths(unit, 0, len(unit))
-                self.known[unit] = scores[-1], tuple(self.walk(unit, lengths, 0, len(unit)))
-            units = [u for u in units if len(u) <= 4 * self.longest]
-            if not units:
-                return
-        width = len(units[-1])
+        sizes = np.array([len(u) for u in units])
+        width = int(sizes[-1])
         codes = np.array(units).view(np.uint32).reshape(len(units), width).astype(np.uint64)
-        score, length = np.full((width + 1, len(units)), -np.inf), np.zeros((width + 1, len(units)), np.int64)
-        name = np.zeros((width + 1, len(units)), np.int32)
+        row, at = np.nonzero(np.arange(width) < sizes[:, None])
+        hashes, found = np.zeros(len(row), np.uint64), []
+        for n, (keys, ids) in enumerate(self.hashed, 1):
+            fits = at + n <= sizes[row]
+            row, at = row[fits], at[fits]
+            hashes = hashes[fits] * _BASE + codes[row, at + n - 1]
+            place = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            fits = keys[place] == hashes
+            row, at, hashes, place = row[fits], at[fits], hashes[fits], place[fits]
+            whole = ids[place] >= 0
+            found.append((row[whole], at[whole] + n, np.full(whole.sum(), n), ids[place[whole]]))
+        row, end, length, name = map(np.concatenate, zip(*found, strict=True))
+        # By end, longer pieces first, as of equally good cuts the one with the longer last piece counts.
+        order = np.argsort((end * 32 - length).astype(np.int16), kind="stable")
+        row, end, length, name = row[order], end[order], length[order], name[order]
+        groups = np.flatnonzero(np.diff(end * 32 - length, prepend=-99))
+        score, last = np.full((width + 1, len(units)), -np.inf), np.full((width + 1, len(units)), -1, np.int32)
         score[0] = 0
-        found, hashes = [], np.zeros_like(codes)
-        for n in range(1, min(self.longest, width) + 1):
-            hashes = hashes[:, :width - n + 1] * _BASE + codes[:, n - 1:]
-            keys, ids, scores = self.hashed[n - 1]
-            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-            found.append((np.where(keys[at] == hashes, scores[at], -np.inf).T, ids[at].T))
-        for end in range(1, width + 1):
-            for n in range(min(len(found), end), 0, -1):
-                total = score[end - n] + found[n - 1][0][end - n]
-                better = total > score[end]
-                score[end] = np.where(better, total, score[end])
-                length[end] = np.where(better, n, length[end])
-                name[end] = np.where(better, found[n - 1][1][end - n], name[end])
-        rows, sizes = np.arange(len(units)), np.array([len(u) for u in units])
-        at, steps = sizes.copy(), []
-        while at.any():
-            steps.append(np.where(at > 0, name[at, rows], -1))
-            at = at - length[at, rows] * (at > 0)
-            if len(steps) > width:
-                break
-        pieces, counts = np.array(steps[::-1]).T, (np.array(steps) >= 0).sum(axis=0)
-        for unit, ids, count, total in zip(units, pieces.tolist(), counts.tolist(), score[sizes, rows].tolist(), strict=True):
-            if total == -math.inf:  # it has a character to be spelled in bytes
-                scores, lengths = self.paths(unit, 0, len(unit))
-                self.known[unit] = scores[-1], tuple(self.walk(unit, lengths, 0, len(unit)))
-            else:
-                self.known[unit] = total, tuple(ids[-count:])
+        for a, b in zip(groups, np.append(groups[1:], len(end)), strict=True):
+            r, e = row[a:b], end[a]
+            total = score[e - length[a], r] + self.scores[name[a:b]]
+            better = total > score[e, r]
+            score[e, r[better]], last[e, r[better]] = total[better], name[a:b][better]
+        every = np.arange(len(units))
+        whole = np.isfinite(score[sizes, every])
+        left, steps = np.where(whole, sizes, 0), []
+        while left.any():
+            steps.append(np.where(left > 0, last[left, every], -1))
+            left = left - np.where(left > 0, self.lengths[steps[-1]], 0)
+        pieces = np.array(steps[::-1], np.int32).reshape(len(steps), len(units)).T
+        held = pieces >= 0
+        flat, ends = pieces[held].tobytes(), (4 * np.cumsum(held.sum(axis=1))).tolist()
+        begin = 0
+        for unit, stop in zip(units, ends, strict=True):
+            self.known[unit] = flat[begin:stop]
+            begin = stop
+        for i in np.flatnonzero(~whole):  # words with a character to be spelled in bytes
+            self._learn_alone(units[i])
 
     def breaks(self, text: str, size: int) -> tuple[int, int] | None:
         """The first and last place in a chunk where every cut has a piece end, whatever reaches into it."""
@@ -182,7 +197,7 @@ class Vocabulary:
         places = self.breaks(text, size)
         if places:
             first, last = places
-            middle = sum(self.known[u][0] for u in self.units([text[first:last]])[0])
+            middle = self.scores[self.encode_all([text[first:last]])[0]].sum()
             tail, _ = self.paths(text[last:], 0, size - last)
             for s in range(self.longest):
                 head = self.paths(text[s:first], 0, first - s)[0][-1]
@@ -208,8 +223,7 @@ class Vocabulary:
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of the pieces of many whole texts."""
-        return [np.fromiter(chain.from_iterable([self.known[u][1] for u in units]), np.int32)
-                for units in self.units(texts)]
+        return [np.frombuffer(b"".join(words), np.int32) for words in self.units(texts)]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -265,14 +279,14 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(shared.value)
         for batch in batches:
-            reach = (batch.enter + batch.leave).to_numpy()
-            pieces = [p for _, part in in_slices(batch.text.where(reach == 0, "")) for p in
-                      vocabulary.encode_all([t[:chunk_chars] for t in part])]
-            for i in np.flatnonzero(reach):
-                row = batch.iloc[i]
-                pieces[i] = vocabulary.encode(row.text, min(len(row.text), chunk_chars), row.enter, row.leave)
-            yield pd.DataFrame({"doc_id": batch.doc_id, "chunk": batch.chunk, "n_pieces": list(map(len, pieces)),
-                                "pieces": pieces})
+            for first, part in in_slices(batch.text):
+                rows = batch.iloc[first:first + len(part)]
+                reach = (rows.enter + rows.leave).to_numpy()
+                pieces = vocabulary.encode_all(["" if r else t[:chunk_chars] for t, r in zip(part, reach, strict=True)])
+                for i in np.flatnonzero(reach):
+                    size = min(len(part[i]), chunk_chars)
+                    pieces[i] = vocabulary.encode(part[i], size, rows.enter.iloc[i], rows.leave.iloc[i])
+                yield rows[["doc_id", "chunk"]].assign(n_pieces=list(map(len, pieces)), pieces=pieces)
 
     keys = "doc_id long, key long, chunk int"
     states = (giants.dropDuplicates(["doc_id", "key", "chunk"]).mapInPandas(transfer, f"{keys}, matrix array<double>")
