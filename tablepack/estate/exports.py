@@ -7,6 +7,7 @@ rows are appended to a store whose reads include the estate's own logs.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
 import uuid as _uuid
 
@@ -18,7 +19,7 @@ from tablepack.functions.names import CHECK_SUFFIX, DATA_SUFFIX, VAL_SUFFIX, kin
 from tablepack.operators.audit import checked_retry
 from tablepack.plans import export as ex
 from tablepack.plans.reconcile import reconcile_export as reconcile
-from tablepack.plans.sink import PackageResult, write_package as write
+from tablepack.plans.sink import PackageResult, normalize_mode, write_package as write
 from tablepack.plans.store import AuditStore
 from tablepack.session import new_work_dir
 from tablepack.sources.fs import HadoopFS
@@ -72,11 +73,14 @@ class Estate:
         """Read the retries of a batch's (interface, period) pairs at once."""
         self.retries = ex.RetryBook(self.store, pairs)
 
-    def run(self, job_id: int, period: str, **kwargs) -> ex.RunOutcome:
+    def run(self, job_id: int, period: str, mode: str | None = None, **kwargs) -> ex.RunOutcome:
+        job = self.job(job_id)
+        if mode:
+            job = dataclasses.replace(job, mode=mode)
         kwargs.setdefault("created", created_for(period))
         kwargs.setdefault("run_uuid", run_uuid_for(job_id, period))
         kwargs.setdefault("retries", self.retries)
-        return ex.export_job(self.spark, self.job(job_id), period, self.store, outbox_root=self.outbox, **kwargs)
+        return ex.export_job(self.spark, job, period, self.store, outbox_root=self.outbox, **kwargs)
 
 
 def _outcomes(spark: SparkSession, outcomes) -> DataFrame:
@@ -262,7 +266,10 @@ def backfill_export_range(spark: SparkSession, root: str, job_id: int = 1001, fi
     estate = Estate(spark, root, label="backfill")
     periods = periods_between(first, last)
     estate.plan([(estate.job(job_id).table_name, p) for p in periods])
-    return _outcomes(spark, [estate.run(job_id, p, raise_on_mismatch=False) for p in periods])
+    # A job that overwrites clears the folder once, at the start of the range.
+    later = "append" if normalize_mode(estate.job(job_id).mode) == "overwrite" else None
+    return _outcomes(spark, [estate.run(job_id, p, mode=later if i else None, raise_on_mismatch=False)
+                             for i, p in enumerate(periods)])
 
 
 def rerun_failed_exports(spark: SparkSession, root: str) -> DataFrame:

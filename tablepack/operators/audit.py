@@ -28,8 +28,8 @@ PAIR = ["interface_name", "data_date"]
 
 
 def retry_number(text: Column) -> Column:
-    """A logged retry read as a whole number; NULL for NULL, empty or non-digit text."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint")).cast("int")
+    """A logged retry read as a whole number; NULL for NULL, empty or non-digit text and for one beyond an int."""
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
 
 
 def logged_time(text: Column) -> Column:

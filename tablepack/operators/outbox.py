@@ -30,22 +30,21 @@ def list_outbox(spark: SparkSession, root: str) -> DataFrame:
     Text content is kept for VAL and CHECK files only; DATA files contribute
     their length. Zero-length files do not appear in this source.
     """
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        .select(
-            F.regexp_replace("path", "^file:", "").alias("path"), "length",
-            F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-            F.when(F.col("path").endswith(".VAL") | F.col("path").endswith(".CHECK"),
-                   F.col("content").cast("string")).alias("content"),
-        )
-    )
-    return files
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    small = F.col("path").endswith(".VAL") | F.col("path").endswith(".CHECK")
+    facts = [F.regexp_replace("path", "^file:", "").alias("path"), "length",
+             F.col("modificationTime").cast("timestamp_ntz").alias("modification_time")]
+    # The content column is asked for in one branch only, whose glob keeps DATA files from being opened.
+    texts = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.{VAL,CHECK}").schema(files.schema).load(root))
+    return (texts.select(*facts, F.col("content").cast("string").alias("content"))
+            .unionByName(files.where(~small).select(*facts, F.lit(None).cast("string").alias("content"))))
 
 
 def latest_listing(listing: DataFrame) -> DataFrame:
-    """One row per distinct path, taken from its latest modification time."""
+    """One row per distinct path, taken from its latest modification time; one without a time counts as oldest."""
     cols = ["length", "modification_time", "content"]
-    latest = F.max_by(F.struct(*cols), F.col("modification_time")).alias("_l")
+    latest = F.max_by(F.struct(*cols), F.coalesce("modification_time", F.lit("0001-01-01").cast("timestamp_ntz"))).alias("_l")
     return listing.groupBy("path").agg(latest).select("path", *[F.col(f"_l.{c}").alias(c) for c in cols])
 
 

@@ -98,13 +98,6 @@ def validate_job(job: ExportJob) -> None:
         raise ValueError(f"job {job.id}: parallelism must be at least 1, got {job.coalesce!r}")
 
 
-def limit_parallelism(df: DataFrame, n: int | None) -> DataFrame:
-    """Cap the payload's partition count at the job's setting; rows are unchanged."""
-    if n is None or n < 1:
-        return df
-    return df.coalesce(int(n))
-
-
 def retry_for(store: AuditStore, interface: str, period: str) -> int:
     """The next retry of one (interface, period), from the store's run log."""
     spark = store.spark
@@ -201,10 +194,10 @@ def export_job(spark: SparkSession, job: ExportJob, period: str, store: AuditSto
         raise ValueError(f"job {job.id}: its payload does not analyse (unknown table or column)")
     payload = drop_meta_columns(found)
     check_supported(payload)
-    payload = limit_parallelism(payload, job.coalesce)
     directory = rebase(job.location, outbox_root)
     result = write_package(payload, directory, job.table_name, period, retry, created=created,
-                           mode=normalize_mode(job.mode), cap=cap, on_delimiter=on_delimiter)
+                           mode=normalize_mode(job.mode), cap=cap, on_delimiter=on_delimiter,
+                           write_tasks=int(job.coalesce))
     if not result.written:
         return RunOutcome(job.table_name, period, retry, result.check_name, 0, 0, 0, 0, True, run_uuid,
                           directory, written=False, package=result)

@@ -49,7 +49,7 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 RENAME_THREADS = 16
 # Folder, inside a package folder, that keeps the files a later run replaced.
 SUPERSEDED_DIR = "_superseded"
-PACKAGE_SUFFIXES = (".DATA.gz", ".VAL", ".CHECK")
+PACKAGE_SUFFIXES = (".VAL", ".CHECK", *(f".DATA{suffix}" for suffix in CODEC_SUFFIX.values()))
 
 
 @dataclass
@@ -131,40 +131,15 @@ def record_frame(payload: DataFrame, on_delimiter: str = "fail", null_text: str
     )
 
 
-# Payloads Catalyst estimates above this size (for a table scan: its size on
-# disk) are spread over all cores when they arrive in fewer partitions than that.
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def size_estimate(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame, in bytes (for a table scan,
-    its size on disk)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(payload: DataFrame) -> DataFrame:
-    """Spread a large payload that arrives in fewer partitions than the session
-    has cores, so rendering, encoding, staging and writing use all of them.
-
-    Rows are placed by a hash of their content: deterministic (a re-executed
-    task sends every row to the same place) and without the sort a round-robin
-    repartition needs. Small payloads, and payloads already in many
-    partitions, are left as they are.
-    """
-    cores = payload.sparkSession.sparkContext.defaultParallelism
-    if not payload.columns or payload.rdd.getNumPartitions() >= cores:
-        return payload
-    if size_estimate(payload) < SPREAD_MIN_BYTES:
-        return payload
-    return payload.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in payload.columns]))
-
-
 # Records are staged and placed in segments of this many consecutive rows of a
 # source partition (2^SEGMENT_BITS), so an oversized partition is spread over
 # many tasks instead of one.
 SEGMENT_BITS = 20
-# Payloads Catalyst estimates at least this large get spare buckets for segments.
-SEGMENTED_MIN_BYTES = 256 << 20
+
+
+def staging_tasks(spark: SparkSession) -> int:
+    """Tasks that render, encode and stage a payload: the session's shuffle partitions, at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _materialize(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
@@ -177,13 +152,7 @@ def _materialize(spark: SparkSession, records: DataFrame, path: str) -> DataFram
     tagged = records.select("body", "n_bytes", F.monotonically_increasing_id().alias("_pos")).withColumn(
         "_part", F.shiftright("_pos", SEGMENT_BITS)
     )
-    partitions = tagged.rdd.getNumPartitions()
-    buckets = partitions
-    if size_estimate(records) >= SEGMENTED_MIN_BYTES:
-        # Large payloads may have oversized partitions: leave room to spread
-        # their segments. Small ones keep one bucket per partition.
-        buckets = max(partitions, 4 * spark.sparkContext.defaultParallelism)
-    return stage_by_partition(tagged, "_part", path, buckets=buckets)
+    return stage_by_partition(tagged, "_part", path, buckets=staging_tasks(spark))
 
 
 def _file_ids(mat: DataFrame, starts: DataFrame, cap: int, oversized: bool,
@@ -215,7 +184,7 @@ def _file_ids(mat: DataFrame, starts: DataFrame, cap: int, oversized: bool,
 def write_package(payload: DataFrame, directory: str, interface: str, period: str, retry,
                   created: str | None = None, mode: str = "errorifexists", cap: int = GIB,
                   on_delimiter: str = "fail", codec: str = "gzip", charset: str = "GBK",
-                  null_text: str = "null") -> PackageResult:
+                  null_text: str = "null", write_tasks: int | None = None) -> PackageResult:
     """Write ``payload`` as the package of one run into ``directory``.
 
     ``interface``, ``period`` and ``retry`` must be non-blank and ``retry`` an
@@ -224,7 +193,8 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
     ``append`` adds files beside them, ``ignore`` writes nothing when package
     files exist, ``errorifexists`` fails then. A run re-using the name of an
     earlier attempt that never finished (same interface, period and retry)
-    replaces that attempt's files. Replaced files are moved into
+    replaces that attempt's files; a finished run of that name is never appended
+    to. ``write_tasks`` limits how many tasks write DATA files. Replaced files are moved into
     ``_superseded/`` inside the folder, not deleted.
     """
     spark = payload.sparkSession
@@ -243,7 +213,9 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
     run = RunName(interface, created, period, retry_n)
     directory = directory.rstrip("/")
 
-    records = record_frame(spread(drop_meta_columns(payload)), on_delimiter, null_text, charset)
+    # Dealt out evenly whatever the payload's size, column names or repeated rows.
+    dealt = drop_meta_columns(payload).repartition(staging_tasks(spark))
+    records = record_frame(dealt, on_delimiter, null_text, charset)
 
     fs = HadoopFS(spark)
     existing = [e for e in fs.list(directory) if not e.is_dir and is_package_file(e.name)]
@@ -252,10 +224,14 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
     if existing and save_mode == "ignore":
         return PackageResult(directory, run, written=False)
 
+    finished = [e.name for e in existing if e.name.endswith(".CHECK") and _same_run(e.name, run)]
+    if finished and save_mode == "append":
+        raise FileExistsError(f"{directory} already holds the finished package {finished[0]}")
+
     staging = f"{directory}/_staging-{uuid.uuid4().hex}"
     try:
         mat = _materialize(spark, records, f"{staging}/records")
-        files = _stage_files(spark, mat, run, staging, cap, codec)
+        files = _stage_files(spark, mat, run, staging, cap, codec, write_tasks)
         _publish(fs, directory, staging, run, files, existing, save_mode, codec)
     finally:
         if fs.exists(staging):
@@ -264,7 +240,7 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
 
 
 def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str, cap: int,
-                 codec: str) -> list[ManifestEntry]:
+                 codec: str, write_tasks: int | None = None) -> list[ManifestEntry]:
     stats = mat.groupBy("_part").agg(
         F.sum("n_bytes").alias("b"), F.count(F.lit(1)).alias("r"), F.max("n_bytes").alias("m")
     ).collect()
@@ -312,32 +288,20 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
     )
 
     planned = _file_ids(mat, starts, cap, oversized, skip_starts, len(rows))
-    raw = F.col("_raw")
-    in_place = ((raw - 1) * cap >= F.col("_start")) & (raw * cap <= F.col("_start") + F.col("_bytes"))
-    out_cols = [F.col("file_id"), F.col("body").cast("string").alias("value")]
-    local = planned.where(in_place).select(*out_cols)
-    shared = planned.where(~in_place).select(*out_cols).repartition("file_id")
-    (local.unionByName(shared).write.partitionBy("file_id")
+    values = planned.select("file_id", F.col("body").cast("string").alias("value"))
+    by_file = values.repartition(write_tasks, "file_id") if write_tasks else values.repartition("file_id")
+    (by_file.write.partitionBy("file_id")
      .option("compression", codec).option("lineSep", "\r\n").option("maxRecordsPerFile", 0)
      .text(data_dir))
     _stage_vals(spark, entries, val_dir)
     return entries
 
 
-# Up to this many VAL sidecars are written by the driver; more are written by a Spark job.
-DRIVER_VAL_LIMIT = 256
-
-
 def _stage_vals(spark: SparkSession, entries: list[ManifestEntry], val_dir: str) -> None:
-    if len(entries) <= DRIVER_VAL_LIMIT:
-        fs = HadoopFS(spark)
-        for e in entries:
-            fs.write_text(f"{val_dir}/file_id={e.file_id}/{e.val_name}", f"{e.data_name}\t{e.n_bytes}\t{e.n_rows}\r\n")
-        return
-    vals = spark.createDataFrame(
-        [(e.file_id, f"{e.data_name}\t{e.n_bytes}\t{e.n_rows}") for e in entries], "file_id int, value string"
-    )
-    vals.repartition("file_id").write.partitionBy("file_id").option("lineSep", "\r\n").text(val_dir)
+    fs = HadoopFS(spark)
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        list(pool.map(lambda e: fs.write_text(f"{val_dir}/file_id={e.file_id}/{e.val_name}",
+                                              f"{e.data_name}\t{e.n_bytes}\t{e.n_rows}\r\n"), entries))
 
 
 def _single_part(fs: HadoopFS, folder: str) -> str:
@@ -358,7 +322,8 @@ def _publish(fs: HadoopFS, directory: str, staging: str, run: RunName, files: li
     if replaced:
         aside = f"{directory}/{SUPERSEDED_DIR}/{run.run_stem}-{uuid.uuid4().hex[:8]}"
         fs.mkdirs(aside)
-        for entry in replaced:
+        # The CHECK goes first: it must never stand beside an incomplete package.
+        for entry in sorted(replaced, key=lambda e: not e.name.endswith(".CHECK")):
             fs.rename(entry.path, f"{aside}/{entry.name}")
     # Renames are metadata calls; run them concurrently, all DATA before any VAL.
     with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
@@ -372,10 +337,7 @@ def _publish(fs: HadoopFS, directory: str, staging: str, run: RunName, files: li
 def _same_run(name: str, run: RunName) -> bool:
     """A package file of the same interface, period and retry (any creation date)."""
     parts = name.split(".")
-    if name.endswith(".DATA.gz"):
-        parts = parts[:-2]
-    else:
-        parts = parts[:-1]
+    parts = parts[:parts.index("DATA")] if "DATA" in parts else parts[:-1]
     if len(parts) < 7:
         return False
     interface = ".".join(parts[:-6])

@@ -65,8 +65,10 @@ def package_arrivals(listing: DataFrame) -> DataFrame:
     files = files.withColumn("kind", kind_of(F.col("file_name"))).where(F.col("kind").isNotNull())
     files = files.withColumn("dir", dir_of(F.col("path"))).withColumn("stem", stem_of(F.col("file_name"), F.col("kind")))
     fields = stem_fields(F.col("stem"))
+    # Local date-times are counted as if in UTC, whatever the session's time zone.
+    as_utc = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("modification_time")).cast("timestamp")
     files = files.select(
-        "path", "kind", "stem", "length", F.unix_micros(F.col("modification_time").cast("timestamp")).alias("t_us"),
+        "path", "kind", "stem", "length", F.unix_micros(as_utc).alias("t_us"),
         "dir", *[fields[k].alias(k) for k in ("interface", "created", "period", "retry", "file_id")],
     )
     return files.where(F.col("interface").isNotNull())

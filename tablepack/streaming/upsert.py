@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablepack.session import shared_dir
+from tablepack.sources.fs import HadoopFS
 
 
 def upsert(spark: SparkSession, table_path: str, changed: DataFrame, keys: Sequence[str], partition_col: str,
@@ -21,10 +22,10 @@ def upsert(spark: SparkSession, table_path: str, changed: DataFrame, keys: Seque
     """
     cols = [f.name for f in schema.fields]
     touched = changed.select(partition_col).distinct()
-    try:
+    if HadoopFS(spark).exists(table_path):
         current = spark.read.schema(schema).parquet(table_path)
         kept = current.join(touched, partition_col, "left_semi").join(changed.select(*keys), list(keys), "left_anti")
-    except Exception:
+    else:
         kept = spark.createDataFrame([], schema)
     new_rows = changed.where(keep) if keep else changed
     # The table is read and rewritten in the same batch; a reliable checkpoint

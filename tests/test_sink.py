@@ -188,7 +188,6 @@ def test_reconcile_counts(spark):
 def test_one_oversized_partition_is_cut_in_segments(spark, scratch, monkeypatch):
     from tablepack.plans import sink
     monkeypatch.setattr(sink, "SEGMENT_BITS", 6)
-    monkeypatch.setattr(sink, "SEGMENTED_MIN_BYTES", 0)
     # one partition holds nearly all rows; the rest are spread thin
     hot = spark.range(0, 3000, numPartitions=1).select("id", F.lit("hot").alias("v"))
     cold = spark.range(3000, 3040, numPartitions=4).select("id", F.lit("cold").alias("v"))
@@ -209,3 +208,22 @@ def test_scan_without_schema_returns_decoded_lines(spark, scratch):
     result = write_package(df, scratch, "S", "20240101", 0, created="20240102")
     lines = sorted(r.line for r in package_scan(spark, result.data_paths).collect())
     assert lines == ["1\t中文", "2\tabc"]
+
+
+def test_append_never_replaces_a_finished_package(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, t string")
+    write_package(rows, scratch, "IF_A", "20240101", 0, mode="append")
+    with pytest.raises(FileExistsError):
+        write_package(rows, scratch, "IF_A", "20240101", 0, mode="append")
+
+
+def test_repeated_column_names_export(spark, scratch):
+    rows = spark.range(5).select("id", F.lit("x").alias("id"))
+    assert sum(f.n_rows for f in write_package(rows, scratch, "IF_B", "20240101", 0).files) == 5
+
+
+def test_overwrite_clears_every_codec(spark, scratch):
+    rows = spark.createDataFrame([(1, "a")], "n int, t string")
+    write_package(rows, scratch, "IF_C", "20240101", 0, codec="bzip2")
+    write_package(rows, scratch, "IF_C", "20240101", 1, mode="overwrite")
+    assert not [n for n in os.listdir(scratch) if n.endswith(".bz2")]
