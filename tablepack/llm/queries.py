@@ -73,8 +73,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     def written(spans: str):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("patterns", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in pii_crf.KINDS]
+    def number(kind: str):
+        return F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in pii_crf.KINDS]
     return found.select("doc_id", *counts, F.sha2(written("patterns"), 256).alias("base_sha256"),
                         written("spans").alias("spans"))
 

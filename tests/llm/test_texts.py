@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import zlib
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablepack.llm import chat, mixing, pieces, pii_crf, quality_cnn, token_rollup, toxicity_svm
+from tablepack.llm import chat, mixing, pieces, pii_crf, quality_cnn, queries, token_rollup, toxicity_svm
 from tablepack.llm.queries import vocabulary
 
 ODD_TEXTS = ["", " ", None, "  a  b ", "▁x ▁", "\n\t x\r\n", "a" * 3000, "the " * 1500, "漢字😀 é " * 200, "=" * 500 + " end"]
@@ -103,6 +104,16 @@ def test_personal_data_spans(spark):
     assert "<email>" in got[1].masked and "example.com" not in got[1].masked
 
 
+def test_personal_data_job(spark, data_root):
+    rows = queries.personal_data(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert len(rows) == 1000 and sum(r.n_email for r in rows) and sum(r.n_card for r in rows)
+    for r in rows:
+        kinds = [s.split(":")[0] for s in r.spans.split(",") if s]
+        assert all(kinds.count(k) >= r[f"n_{k}"] for k in pii_crf.KINDS)
+        if len(kinds) == r.n_email + r.n_ip + r.n_card + r.n_phone:
+            assert r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest()
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
