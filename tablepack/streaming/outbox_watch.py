@@ -11,8 +11,8 @@ Two outputs are kept:
 * the announcement log, where a package appears once, in the batch in which
   it first became complete -- entries that arrive again never announce it
   twice, also across restarts from the checkpoint;
-* the ready table, upserted every batch: one row per package that is complete
-  over all arrivals so far, with the time of its latest file.
+* the package table, upserted every batch: one row per package seen so far, with
+  the time of its latest file and whether it is complete over all arrivals.
 """
 
 from __future__ import annotations
@@ -126,12 +126,12 @@ def package_updates(listing_stream: DataFrame) -> DataFrame:
     )
 
 
-READY_SCHEMA = T.StructType([T.StructField("package", T.StringType()), *ANNOUNCE_SCHEMA.fields])
+READY_SCHEMA = T.StructType(UPDATE_SCHEMA.fields[:-1])
 
 
 def start_watch(listing_stream: DataFrame, output_dir: str, checkpoint_path: str, trigger_once: bool = False):
     """Start the watch: announcements go to ``{output_dir}/announced`` (one
-    folder per batch, rewritten if the batch is retried), the ready table to
+    folder per batch, rewritten if the batch is retried), the package table to
     ``{output_dir}/ready``."""
     spark = listing_stream.sparkSession
     out = output_dir.rstrip("/")
@@ -140,8 +140,7 @@ def start_watch(listing_stream: DataFrame, output_dir: str, checkpoint_path: str
         updates = updates.cache()
         (updates.where("first_time").select(*[f.name for f in ANNOUNCE_SCHEMA.fields])
          .write.mode("overwrite").parquet(f"{out}/announced/batch={batch_id}"))
-        upsert(spark, f"{out}/ready", updates.select(*[f.name for f in READY_SCHEMA.fields], "complete"),
-               ["package"], "dir", READY_SCHEMA, keep="complete")
+        upsert(spark, f"{out}/ready", updates.select(*READY_SCHEMA.names), ["package"], "dir", READY_SCHEMA)
         updates.unpersist()
 
     writer = (
@@ -155,7 +154,7 @@ def start_watch(listing_stream: DataFrame, output_dir: str, checkpoint_path: str
 
 def read_ready(spark, output_dir: str) -> DataFrame:
     """Packages complete over everything that has arrived."""
-    return spark.read.schema(READY_SCHEMA).parquet(f"{output_dir.rstrip('/')}/ready").select(
+    return spark.read.schema(READY_SCHEMA).parquet(f"{output_dir.rstrip('/')}/ready").where("complete").select(
         *[f.name for f in ANNOUNCE_SCHEMA.fields]
     )
 

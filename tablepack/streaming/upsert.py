@@ -12,13 +12,13 @@ from tablepack.sources.fs import HadoopFS
 
 
 def upsert(spark: SparkSession, table_path: str, changed: DataFrame, keys: Sequence[str], partition_col: str,
-           schema: T.StructType, keep: str | None = None) -> None:
+           schema: T.StructType) -> None:
     """Replace the rows of ``changed``'s keys in the table at ``table_path``.
 
     Only the partitions (values of ``partition_col``) that ``changed`` touches
-    are rewritten. ``keep`` optionally filters which changed rows stay in the
-    table (others only remove their key). Re-running a batch gives the same
-    table, so a micro-batch retried after a failure does no harm.
+    are rewritten. Rows are never removed: a row that no longer counts says so
+    in a column. Re-running a batch gives the same table, so a micro-batch
+    retried after a failure does no harm.
     """
     cols = [f.name for f in schema.fields]
     touched = changed.select(partition_col).distinct()
@@ -27,10 +27,9 @@ def upsert(spark: SparkSession, table_path: str, changed: DataFrame, keys: Seque
         kept = current.join(touched, partition_col, "left_semi").join(changed.select(*keys), list(keys), "left_anti")
     else:
         kept = spark.createDataFrame([], schema)
-    new_rows = changed.where(keep) if keep else changed
     # The table is read and rewritten in the same batch; a reliable checkpoint
     # in the session's checkpoint folder fixes the merged rows first.
     shared_dir(spark)
-    merged = kept.select(*cols).unionByName(new_rows.select(*cols)).checkpoint(eager=True)
+    merged = kept.select(*cols).unionByName(changed.select(*cols)).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table_path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -51,3 +52,22 @@ def test_outbox_watch_announces_once(spark, scratch, odd):
     assert announced.count() == announced.select("dir", "check_name").distinct().count()
     complete = package_completeness(listing).where("complete").count()
     assert outbox_watch.read_ready(spark, out).count() == complete == announced.count()
+
+
+def test_package_that_becomes_incomplete_is_no_longer_ready(spark, scratch):
+    schema = "path string, length long, modification_time timestamp_ntz, content string"
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+
+    def arrive(batch, hour, *names):
+        rows = [(f"/out/p/P.20241202.20241201.00.{n}", 9, dt.datetime(2024, 12, 2, hour), None) for n in names]
+        _land(spark.createDataFrame(rows, schema), os.path.join(landing, batch), 1)
+        stream = _stream(spark, spark.createDataFrame([], schema).schema, landing)
+        outbox_watch.start_watch(stream, out, ckpt, trigger_once=True).awaitTermination()
+        return [tuple(r) for r in outbox_watch.read_ready(spark, out).collect()]
+
+    check = "P.20241202.20241201.00.000.000.841.CHECK"
+    assert arrive("a", 1, "001.001.841.DATA.gz", "001.001.841.VAL", "000.000.841.CHECK") == [
+        ("/out/p", check, 1, dt.datetime(2024, 12, 2, 1))]
+    assert arrive("b", 2, "001.002.841.DATA.gz") == []
+    assert arrive("c", 3, "001.002.841.VAL") == [("/out/p", check, 2, dt.datetime(2024, 12, 2, 3))]
+    assert outbox_watch.read_announced(spark, out).count() == 1
