@@ -82,36 +82,22 @@ def package_completeness(listing: DataFrame) -> DataFrame:
     complete: CHECK present, DATA ids 1..n without gaps, every DATA paired with a
     VAL of the same stem and vice versa, and no empty DATA file."""
     files = package_files(listing).where(F.col("interface").isNotNull())
-    data = files.where(F.col("kind") == "DATA").select(*PACKAGE_KEY, "stem", "file_id", "length")
-    vals = files.where(F.col("kind") == "VAL").select(*PACKAGE_KEY, "stem")
-    paired = data.withColumn("_d", F.lit(1)).join(
-        vals.withColumn("_v", F.lit(1)), PACKAGE_KEY + ["stem"], "full_outer"
+    is_data = F.col("kind") == "DATA"
+    stems = files.groupBy(*PACKAGE_KEY, "stem").agg(
+        F.count_if(is_data).alias("data"), F.count_if(F.col("kind") == "VAL").alias("val"),
+        F.count_if(F.col("kind") == "CHECK").alias("check"),
+        F.max(F.when(is_data, F.col("file_id").try_cast("bigint"))).alias("id"),
+        F.count_if(is_data & (F.col("length") == 0)).alias("empty"),
     )
-    per_pkg = paired.groupBy(*PACKAGE_KEY).agg(
-        F.count("_d").alias("n_data"),
-        F.count("_v").alias("n_val"),
-        F.sum(F.when(F.col("_d").isNull() | F.col("_v").isNull(), 1).otherwise(0)).alias("_unpaired"),
-        F.min(F.col("file_id").try_cast("bigint")).alias("_min_id"),
-        F.max(F.col("file_id").try_cast("bigint")).alias("_max_id"),
-        F.count_distinct(F.col("file_id").try_cast("bigint")).alias("_ids"),
-        F.sum(F.when(F.col("length") == 0, 1).otherwise(0)).alias("_empty"),
-    )
-    checks = files.where(F.col("kind") == "CHECK").select(*PACKAGE_KEY).distinct().withColumn("has_check", F.lit(True))
-    keys = files.select(*PACKAGE_KEY).distinct()
-    out = keys.join(per_pkg, PACKAGE_KEY, "left").join(checks, PACKAGE_KEY, "left")
-    n_data = F.coalesce("n_data", F.lit(0))
-    has_check = F.coalesce("has_check", F.lit(False))
-    complete = (
-        has_check & (n_data >= 1) & (F.col("_min_id") == 1) & (F.col("_max_id") == n_data)
-        & (F.col("_ids") == n_data) & (F.coalesce("_unpaired", F.lit(0)) == 0) & (F.coalesce("_empty", F.lit(0)) == 0)
-    )
-    return out.select(
-        *PACKAGE_KEY,
-        n_data.cast("bigint").alias("n_data"),
-        F.coalesce("n_val", F.lit(0)).cast("bigint").alias("n_val"),
-        has_check.alias("has_check"),
-        F.coalesce(complete, F.lit(False)).alias("complete"),
+    packages = stems.groupBy(*PACKAGE_KEY).agg(
+        F.sum("data").alias("n_data"), F.sum("val").alias("n_val"), (F.sum("check") > 0).alias("has_check"),
+        F.count_if((F.col("data") > 0) != (F.col("val") > 0)).alias("unpaired"), F.sum("empty").alias("empty"),
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count_distinct("id").alias("ids"),
     )
+    complete = F.expr("has_check AND n_data >= 1 AND first_id = 1 AND last_id = n_data AND ids = n_data"
+                      " AND unpaired = 0 AND empty = 0")
+    return packages.select(*PACKAGE_KEY, "n_data", "n_val", "has_check",
+                           F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
 _FILES_SQL = """
