@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tablepack.session import new_work_dir
 
 
+BATCH_BYTES = 8 << 20
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once into the cluster's shared folder and read it back.
 
@@ -23,6 +26,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers at most BATCH_BYTES at a time, unless the session sets less.
+
+    Spark's own bound is 10,000 rows or 64 MB, and a worker holds a batch of texts several times over.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    if not 0 < size <= BATCH_BYTES:
+        spark.conf.set(key, str(BATCH_BYTES))
+
+
 def label_fold(doc_id: str = "doc_id", folds: int = 5):
     """Fold of a document: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

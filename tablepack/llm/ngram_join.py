@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablepack.llm.common import mix64, staged
+from tablepack.llm.common import bound_batches, mix64, staged
 from tablepack.llm.components import components
 from tablepack.llm.shingles import shingle_sets
 from tablepack.operators.joins import join_small
@@ -176,6 +176,7 @@ def ngram_groups(docs: DataFrame, k: int = 5, similarity: tuple[int, int] = (4,
     ignored. An empty table gives an empty result.
     """
     num, den = similarity
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

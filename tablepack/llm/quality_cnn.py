@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepack.llm.common import in_slices, label_fold
+from tablepack.llm.common import bound_batches, in_slices, label_fold
 
 CHUNK, WIDTH, STRIDE, DEPTH, FILTERS = 512, 8, 2, 8, 32
 # Labelled documents learned from, at most, of each class.
@@ -148,6 +148,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     documents of fold 0, which no model here learns from.
     """
     kept = [c for c in docs.columns if c not in ("text", "score", "held_out", "predicted")]
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,6 +163,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 
 def good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs``, as they are, whose text scores at least ``threshold``."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

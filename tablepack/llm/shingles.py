@@ -14,6 +14,9 @@ import numpy as np
 
 from tablepack.llm.common import in_slices, mix64
 
+# Characters hashed together; working arrays take about 50 bytes for each.
+SLICE_CHARS = 250_000
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
@@ -52,7 +55,7 @@ def shingle_sets(texts: Iterable[str | None], k: int) -> Iterator[np.ndarray]:
     null or wordless text has none.
     """
     factors = mix64(np.arange(11, 11 + k, dtype=np.uint64)) | np.uint64(1)
-    for _, part in in_slices(texts):
+    for _, part in in_slices(texts, SLICE_CHARS):
         words, first = word_hashes(part)
         joined = np.zeros(max(0, len(words) - k + 1), np.uint64)
         for j in range(k):
