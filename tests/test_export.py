@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablepack.plans import export as ex
+from tablepack.plans import migrate
 from tablepack.plans.store import AuditStore
 from tablepack.sources.tables import read_table, register_tables
 
@@ -43,6 +44,18 @@ def test_two_runs_get_retries_00_and_01(spark, scratch, store):
     assert sorted(c.repeat_no for c in checks) == ["00", "01"]
 
 
+def test_migrated_job_runs(spark, scratch, store):
+    rows = [(3, "OLD_D_03", "SELECT stat_date, user_id FROM user_day WHERE stat_date = ?", "/out/old_d_03", False),
+            (4, None, "SELECT 1", None, True)]
+    migrated = spark.createDataFrame(rows, "line_no long, table_name string, payload string, location string, flagged boolean")
+    jobs, review = os.path.join(scratch, "jobs"), os.path.join(scratch, "review")
+    migrate.write_migrated(migrated, jobs, review)
+    job, = ex.load_jobs(spark.read.parquet(jobs))
+    out = ex.export_job(spark, job, "20241201", store, outbox_root=os.path.join(scratch, "o"), created="20241202")
+    assert out.ok and out.n_rows == out.source_rows > 0
+    assert [r.line_no for r in spark.read.parquet(review).collect()] == [4]
+
+
 def test_mismatch_is_logged_then_raised(spark, scratch, store):
     with pytest.raises(ex.ReconciliationError):
         ex.export_job(spark, JOB, "20241201", store, outbox_root=os.path.join(scratch, "o"), created="20241202",
