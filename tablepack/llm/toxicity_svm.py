@@ -31,6 +31,8 @@ PIECE = 24
 SAMPLE_PER_CLASS, CLEAN_WORDS = 1500, 40_000
 # Share of different toxic texts in which a word must occur to be learned as toxic.
 TELLING_SHARE = 0.012
+# How many times as common such a word must be in toxic texts as in clean ones.
+TELLING_RATIO = 20
 # How fast probability rises with the margin.
 SLOPE = 4.0
 _NOISE = re.compile(r"[\W\d_]+")
@@ -192,18 +194,26 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Learn from labelled texts. Where they tell no toxic word, every word stays on the clean side.
 
     Labels belong to whole texts and hold errors. So a text labelled toxic is
-    stood for by its telling words: those of several different toxic texts and
-    of no clean one. Every word of the clean texts counts as clean.
+    stood for by its telling words: those of several different toxic texts that
+    are far more common there than in clean ones, so that a few wrongly labelled
+    texts hide none. Every other word of the clean texts counts as clean.
     """
     bags = [sorted(set(words_of(t))) for t in texts]
     clean = Counter(w for bag, t in zip(bags, toxic, strict=True) if not t for w in bag)
-    # Copies of one toxic text must not make all its words look toxic.
     held = [bag for bag, t in zip(bags, toxic, strict=True) if t]
-    held = [held[i] for i in _different([[w for w in bag if w not in clean] for bag in held])]
+    n_clean = len(bags) - len(held)
+
+    def marks(counts: Counter[str], n: int, seen: float) -> set[str]:
+        """Words that are TELLING_RATIO times as common in n toxic texts as in the clean ones, each seen so often more."""
+        return {w for w, c in counts.items() if (c + seen) * (n_clean + 1) >= TELLING_RATIO * (clean[w] + seen) * (n + 1)}
+
+    # Copies of one toxic text must not make all its words look toxic.
+    own = marks(Counter(w for bag in held for w in bag), len(held), 0)
+    held = [held[i] for i in _different([[w for w in bag if w in own] for bag in held])]
     bad = Counter(w for bag in held for w in bag)
     least = max(4, TELLING_SHARE * len(held))
-    telling = sorted((w for w, c in bad.items() if c >= least and not clean[w]), key=lambda w: (-bad[w], w))
-    others = sorted(clean, key=lambda w: (-clean[w], w))[:CLEAN_WORDS]
+    telling = sorted((w for w in marks(bad, len(held), 0.5) if bad[w] >= least), key=lambda w: (-bad[w], w))
+    others = sorted(clean.keys() - set(telling), key=lambda w: (-clean[w], w))[:CLEAN_WORDS]
     if not telling or not others:
         return ToxicityModel.folded(["none"], np.zeros(1), -1.0)
     alike = kernel(telling[:600], telling[:600])

@@ -142,3 +142,14 @@ def test_toxicity_on_held_out_documents(labelled):
     # Made-up spellings of an insult, with characters between or inside.
     assert (toxicity_svm.score(model, ["you i.d.i.o.t", "an i d i o t !"], {}) >= 0.5).all()
     assert (toxicity_svm.score(model, ["", "the and of"], {}) < 0.5).all()
+
+
+def test_toxicity_with_wrong_labels(labelled):
+    """1% of the clean labels belong to toxic texts, made wrong for the test."""
+    docs, labels, held = labelled
+    sample, _ = quality_cnn.labelled_sample(docs, labels, "toxic", 1500)
+    label = sample.label.to_numpy().copy()
+    label[np.flatnonzero(label == 1)[::20][:15]] = 0
+    model = toxicity_svm.train(sample.text.to_list(), label)
+    guess = toxicity_svm.score(model, held.text.to_list(), {}) >= 0.5
+    assert guess[held.toxic == 1].mean() > 0.85 and guess[held.toxic == 0].mean() < 0.2
