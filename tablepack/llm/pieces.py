@@ -246,11 +246,12 @@ def border_states(matrices: list[np.ndarray]) -> list[int]:
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
                  chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Rows doc_id, chunk, n_pieces, pieces: the ids of all pieces of every text, in chunks of long texts.
+    """Rows doc_id, key, chunks, chunk, n_pieces, pieces: the ids of all pieces of every text, in chunks of long texts.
 
-    A text's pieces are those of its chunks in order. As is usual, a text is
-    read with one space before it. Null and empty texts have one row without
-    pieces. A row that comes twice is encoded twice. ``model_file`` is read once
+    A text's pieces are those of its chunks in order; ``key`` is a hash of the
+    whole text and ``chunks`` their number. As is usual, a text is read with one
+    space before it. Null and empty texts have one row without pieces. A row
+    that comes twice is encoded twice. ``model_file`` is read once
     and sent to the tasks.
     """
     with open(model_file, "rb") as file:
@@ -258,11 +259,12 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     longest = Vocabulary(shared.value).longest
     text = F.when(F.length(text_col) > 0, F.concat(F.lit(" "), text_col)).otherwise("")
     rows = (docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
+            .withColumn("key", F.xxhash64("text"))
             .withColumn("chunks", F.greatest(F.lit(1), F.ceil(F.length("text") / chunk_chars)).cast("int")))
     # Each chunk brings as much of the next one as a piece can reach into.
-    giants = (rows.where("chunks > 1").withColumn("key", F.xxhash64("text")).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .select("doc_id", "key", "chunk", F.substring("text", F.col("chunk") * chunk_chars + 1,
-                                                     F.lit(chunk_chars + longest - 1)).alias("text"))
+    giants = (rows.where("chunks > 1").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+              .select("doc_id", "key", "chunks", "chunk", F.substring("text", F.col("chunk") * chunk_chars + 1,
+                                                               F.lit(chunk_chars + longest - 1)).alias("text"))
               .repartition("doc_id", "key", "chunk"))
 
     def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -286,28 +288,43 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 for i in np.flatnonzero(reach):
                     size = min(len(part[i]), chunk_chars)
                     pieces[i] = vocabulary.encode(part[i], size, rows.enter.iloc[i], rows.leave.iloc[i])
-                yield rows[["doc_id", "chunk"]].assign(n_pieces=list(map(len, pieces)), pieces=pieces)
+                yield rows[["doc_id", "key", "chunks", "chunk"]].assign(n_pieces=list(map(len, pieces)), pieces=pieces)
 
     keys = "doc_id long, key long, chunk int"
     states = (giants.dropDuplicates(["doc_id", "key", "chunk"]).mapInPandas(transfer, f"{keys}, matrix array<double>")
               .groupBy("doc_id", "key").applyInPandas(borders, f"{keys}, enter int, leave int"))
-    short = rows.where("chunks = 1").select("doc_id", F.lit(0).alias("chunk"), "text", F.lit(0).alias("enter"),
-                                            F.lit(0).alias("leave"))
+    short = rows.where("chunks = 1").select("doc_id", "key", "chunks", F.lit(0).alias("chunk"), "text",
+                                            F.lit(0).alias("enter"), F.lit(0).alias("leave"))
     return (short.unionByName(giants.join(states, ["doc_id", "key", "chunk"]).select(short.columns))
-            .mapInPandas(encode, "doc_id long, chunk int, n_pieces long, pieces array<int>"))
+            .mapInPandas(encode, "doc_id long, key long, chunks int, chunk int, n_pieces long, pieces array<int>"))
 
 
-def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Rows doc_id, text from the rows of :func:`encode_texts`, exactly as they were; null texts come back empty."""
+def _with_text(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``encoded`` with the text that each row's pieces spell."""
     with open(model_file, "rb") as file:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(shared.value)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "chunk": batch.chunk,
-                                "text": [vocabulary.decode(p) for p in batch.pieces]})
+            yield batch.assign(text=[vocabulary.decode(p) for p in batch.pieces])
+
+    return encoded.mapInPandas(decode, encoded.withColumn("text", F.lit("")).schema)
+
+
+def _joined(encoded: DataFrame, model_file: str) -> DataFrame:
+    """Rows doc_id, key, copies, text: each long text once, put together from its chunks."""
+    parts = _with_text(encoded.where("chunks > 1").select("doc_id", "key", "chunk", "pieces"), model_file)
+    text = F.array_join(F.transform(F.sort_array(F.collect_set(F.struct("chunk", "text"))), lambda p: p["text"]), "")
+    return parts.groupBy("doc_id", "key").agg(F.count_if(F.col("chunk") == 0).cast("int").alias("copies"), text.alias("text"))
 
-    parts = encoded.select("doc_id", "chunk", "pieces").mapInPandas(decode, "doc_id long, chunk int, text string")
-    joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "text"))), lambda p: p["text"]), "")
-    return parts.groupBy("doc_id").agg(F.substring(joined, 2, 2_147_483_647).alias("text"))
+
+def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
+    """Rows doc_id, text from the rows of :func:`encode_texts`, exactly as they were; null texts come back empty.
+
+    A text comes back as often as it was encoded. ``encoded`` is read twice, so it had better come from files.
+    """
+    short = _with_text(encoded.where("chunks = 1").select("doc_id", "pieces"), model_file)
+    long = _joined(encoded, model_file).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return short.select("doc_id", "text").unionByName(long.select("doc_id", "text")).select(
+        "doc_id", F.substring("text", 2, 2_147_483_647).alias("text"))

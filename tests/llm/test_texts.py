@@ -39,6 +39,13 @@ def test_pieces_round_trip_and_best_score(odd_texts, chunk_chars):
         assert math.isclose(total[i], best, abs_tol=1e-6)
 
 
+def test_pieces_round_trip_of_repeated_rows(spark):
+    rows = [(1, "a short text"), (2, "one two three " * 20)] * 2 + [(2, "another text of this id " * 9), (3, "once")]
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), model, chunk_chars=100)
+    assert sorted(map(tuple, pieces.decode_texts(encoded, model).collect())) == sorted(rows)
+
+
 def test_transfer_matrices_combine_associatively():
     a, b, c = np.random.default_rng(0).normal(size=(3, 4, 4))
     assert np.allclose(pieces.combine(pieces.combine(a, b), c), pieces.combine(a, pieces.combine(b, c)))
