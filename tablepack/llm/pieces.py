@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepack.llm.common import in_slices
+from tablepack.llm.common import bound_batches, in_slices
 
 CHUNK_CHARS = 32_768
 # Distinct words whose pieces a task keeps at hand.
@@ -301,6 +301,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
 def _with_text(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` with the text that each row's pieces spell."""
+    bound_batches(encoded.sparkSession)
     with open(model_file, "rb") as file:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
@@ -328,3 +329,17 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     long = _joined(encoded, model_file).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return short.select("doc_id", "text").unionByName(long.select("doc_id", "text")).select(
         "doc_id", F.substring("text", 2, 2_147_483_647).alias("text"))
+
+
+def round_trips(encoded: DataFrame, model_file: str) -> DataFrame:
+    """The rows of :func:`encode_texts` with a column exact: whether the pieces give the row's whole text back.
+
+    Texts are compared by their 64-bit hash, so only long ones have to be put
+    together. ``encoded`` is read several times, so it had better come from files.
+    """
+    same = (F.xxhash64("text") == F.col("key")).alias("exact")
+    short = _with_text(encoded.where("chunks = 1"), model_file).select(*encoded.columns, same)
+    back = _joined(encoded, model_file).select("doc_id", "key", same).alias("b")
+    long = encoded.where("chunks > 1").alias("e").join(
+        back, F.col("e.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("e.key") == F.col("b.key")))
+    return short.unionByName(long.select("e.*", "exact"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepack.llm import impact_search, mixing, ngram_join, pieces, pii_crf, polytope_search, quality_cnn, toxicity_svm
+from tablepack.llm.common import staged
 from tablepack.llm.token_rollup import TokenRollup
 from tablepack.session import new_work_dir
 from tablepack.sources.tables import read_table
@@ -30,8 +31,9 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
-    return pieces.encode_texts(read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model"))
+    """The SentencePiece ids of every document, and whether its text comes back from them exactly."""
+    model = vocabulary("piece_bpe_32k.model")
+    return pieces.round_trips(staged(pieces.encode_texts(read_table(spark, root, "documents"), model), "pieces"), model)
 
 
 def exact_neighbours(spark: SparkSession, root: str) -> DataFrame:

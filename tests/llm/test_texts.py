@@ -46,6 +46,22 @@ def test_pieces_round_trip_of_repeated_rows(spark):
     assert sorted(map(tuple, pieces.decode_texts(encoded, model).collect())) == sorted(rows)
 
 
+def test_encoded_documents_come_back(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    got = queries.encoded_documents(spark, os.path.join(data_root, "sf0.01"))
+    assert got.where("chunk = 0 and exact").count() == docs.count() and got.where("not exact").count() == 0
+
+
+def test_round_trips_tell_lost_pieces(spark):
+    rows = [(i, "one two three " * n) for i, n in enumerate((1, 1, 20, 20))]
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), model, chunk_chars=100)
+    cut = encoded.withColumn("pieces", F.when(F.expr("doc_id % 2 = 1 and chunk = 0"), F.expr("slice(pieces, 2, 999)"))
+                             .otherwise(F.col("pieces")))
+    got = pieces.round_trips(cut, model).collect()
+    assert len(got) == 8 and all(r.exact == (r.doc_id % 2 == 0) for r in got)
+
+
 def test_transfer_matrices_combine_associatively():
     a, b, c = np.random.default_rng(0).normal(size=(3, 4, 4))
     assert np.allclose(pieces.combine(pieces.combine(a, b), c), pieces.combine(a, pieces.combine(b, c)))
