@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
+import logging
 import uuid as _uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablepack.estate.layout import ACCOUNT_DETAIL_JOB, LAYOUT_PERIOD
 from tablepack.functions.names import CHECK_SUFFIX, DATA_SUFFIX, VAL_SUFFIX, kind_of
-from tablepack.operators.audit import checked_retry
+from tablepack.operators.audit import checked_retry, latest_run_per_period, logged_time
 from tablepack.plans import export as ex
 from tablepack.plans.reconcile import reconcile_export as reconcile
 from tablepack.plans.sink import PackageResult, normalize_mode, write_package as write
@@ -27,6 +28,8 @@ from tablepack.sources.package import data_file_counts, package_scan as scan, sm
 from tablepack.sources.payload import payload_query, period_for, try_payload_query
 from tablepack.sources.tables import read_table, register_tables
 
+log = logging.getLogger(__name__)
+
 RUN_NAMESPACE = _uuid.UUID("6f1c2a4e-5b7d-4c3e-9a8f-0d1e2f3a4b5c")
 
 RESULT_COLUMNS = ["interface_name", "period", "retry", "check_name", "n_files", "n_rows", "n_bytes",
@@ -222,6 +225,9 @@ BATCH_SCHEMA = "job_id bigint, interface_name string, status string, retry int,
 def nightly_export_batch(spark: SparkSession, root: str, period: str = "20241215", workers: int = 8) -> DataFrame:
     """Every stored job for one night; a failure never stops the rest.
 
+    A job whose mode is ``ignore`` and whose folder holds a package already is
+    reported as skipped.
+
     Jobs writing to the same folder run in id order, so two ids sharing an
     interface get consecutive retries; other jobs run concurrently.
     """
@@ -231,8 +237,11 @@ def nightly_export_batch(spark: SparkSession, root: str, period: str = "20241215
         def run():
             try:
                 o = estate.run(job.id, period_for(job.table_name, period), raise_on_mismatch=False)
+                if not o.written:
+                    return (job.id, job.table_name, "skipped", None, None, None)
                 return (job.id, job.table_name, "written", o.retry, o.n_rows, o.ok)
-            except Exception:
+            except Exception as exc:
+                log.warning("export job %s failed: %s", job.id, exc)
                 return (job.id, job.table_name, "failed", None, None, None)
         return run
 
@@ -272,35 +281,89 @@ def backfill_export_range(spark: SparkSession, root: str, job_id: int = 1001, fi
                              for i, p in enumerate(periods)])
 
 
-def rerun_failed_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Export again every period whose latest reconciliation failed."""
-    estate = Estate(spark, root, label="rerun")
-    checks = read_table(spark, root, "check_log").withColumn("_retry", checked_retry(F.col("repeat_no")))
-    latest = checks.groupBy("interface_name", "data_date").agg(F.max("_retry").alias("_retry"))
-    failed = (
-        checks.join(latest, ["interface_name", "data_date", "_retry"])
-        .groupBy("interface_name", "data_date", "_retry")
-        .agg(F.max((F.col("source_rows") != F.col("written_rows")).cast("int")).alias("_failed"))
-        .where(F.col("_failed") == 1)
-    )
-    owners = estate.jobs_df.groupBy(F.col("table_name").alias("interface_name")).agg(F.max("id").alias("job_id"))
-    todo = failed.join(owners, "interface_name").orderBy("interface_name", "data_date").collect()
+RERUN_SCHEMA = "interface_name string, period string, {last} int, {more}retry int, n_rows bigint, ok boolean"
+
+
+def export_again(estate: Estate, todo: DataFrame, columns: list[str]) -> list[tuple]:
+    """Run a job again for each row of ``todo``: job_id, interface_name, period and ``columns``.
+
+    Returns interface_name, period, the columns, and the new run's retry,
+    n_rows and ok; a run that fails gives None, None and False. ``todo`` has
+    one row for each run to start. Packages are appended, whatever the jobs'
+    own modes, so that no run removes, skips or blocks another's.
+    """
+    runs = todo.orderBy("interface_name", "period").collect()
 
     def task(t):
         def run():
+            head = (t["interface_name"], t["period"], *[t[c] for c in columns])
             try:
-                o = estate.run(int(t["job_id"]), t["data_date"], raise_on_mismatch=False)
-                return (t["interface_name"], t["data_date"], int(t["_retry"]), o.retry, o.n_rows, o.ok)
-            except Exception:
-                return (t["interface_name"], t["data_date"], int(t["_retry"]), None, None, False)
+                o = estate.run(int(t["job_id"]), t["period"], mode="append", raise_on_mismatch=False)
+                return (*head, o.retry, o.n_rows, o.ok)
+            except Exception as exc:
+                log.warning("exporting %s %s again failed: %s", t["interface_name"], t["period"], exc)
+                return (*head, None, None, False)
         return run
 
     locations = {j.id: ex.rebase(j.location, estate.outbox) for j in estate.jobs.values()}
-    estate.plan([(t["interface_name"], t["data_date"]) for t in todo])
-    rows = ex.run_grouped([(locations[int(t["job_id"])], task(t)) for t in todo])
-    return spark.createDataFrame(
-        rows, "interface_name string, period string, failed_retry int, retry int, n_rows bigint, ok boolean"
-    )
+    estate.plan([(t["interface_name"], t["period"]) for t in runs])
+    return ex.run_grouped([(locations[int(t["job_id"])], task(t)) for t in runs])
+
+
+def failed_periods(checks: DataFrame) -> DataFrame:
+    """Interface periods whose latest check has differing counts: interface_name, period, failed_retry.
+
+    A period may be logged as yyyyMMdd or yyyy-MM-dd, with spaces around it.
+    """
+    period = F.regexp_replace(F.trim("data_date"), "^([0-9]{4})-([0-9]{2})-([0-9]{2})$", "$1$2$3")
+    found = checks.select("interface_name", period.alias("period"), checked_retry(F.col("repeat_no")).alias("retry"),
+                          (F.col("source_rows") != F.col("written_rows")).alias("differ"))
+    # The highest retry and, among its checks, one that differs.
+    last = found.groupBy("interface_name", "period").agg(F.max(F.struct("retry", "differ")).alias("last"))
+    return last.where("last.differ").select("interface_name", "period", F.col("last.retry").cast("int").alias("failed_retry"))
+
+
+def rerun_failed_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Export again every period whose latest reconciliation failed."""
+    estate = Estate(spark, root, label="rerun")
+    owners = estate.jobs_df.groupBy(F.col("table_name").alias("interface_name")).agg(F.max("id").alias("job_id"))
+    todo = failed_periods(read_table(spark, root, "check_log")).join(owners, "interface_name")
+    return spark.createDataFrame(export_again(estate, todo, ["failed_retry"]),
+                                 RERUN_SCHEMA.format(last="failed_retry", more=""))
+
+
+# The audit log writes the run's begin as local date and time, the lake its commits as yyyyMMddHHmmssSSS.
+COMMIT_TIME = "yyyyMMddHHmmssSSS"
+
+
+def late_periods(run_log: DataFrame, jobs: DataFrame, rows: DataFrame, source_table: str = "user_day",
+                 day: str = "stat_date", committed: str = "_hoodie_commit_time") -> DataFrame:
+    """Exported days whose source rows changed after their last good run began.
+
+    The run that counts for a period must have succeeded and belong to a job
+    reading ``source_table``. Columns: job_id, interface_name, period,
+    last_retry, n_late (rows committed later than the run's begin, repeats
+    counted). A run logged more than once began when its earliest row says.
+    """
+    owners = jobs.where(F.col("source_table") == source_table).groupBy(
+        F.col("table_name").alias("interface_name")).agg(F.max("id").alias("job_id"))
+    begun = run_log.groupBy("uuid").agg(F.min(logged_time(F.col("begin_time"))).alias("begun"))
+    runs = (latest_run_per_period(run_log).where(F.col("status") == "1").join(owners, "interface_name")
+            .join(begun, "uuid").withColumn("begun", F.date_format("begun", COMMIT_TIME)))
+    # Counted by day and commit first: a lake has few commits, and only their totals meet the runs.
+    commits = rows.groupBy(F.col(day).alias("data_date"), F.col(committed).alias("committed")).agg(
+        F.count(F.lit(1)).alias("n"))
+    late = runs.join(commits, "data_date").where(F.col("committed") > F.col("begun"))
+    return late.groupBy("job_id", "interface_name", F.col("data_date").alias("period"),
+                        F.col("retry").cast("int").alias("last_retry")).agg(F.sum("n").alias("n_late"))
+
+
+def reexport_late_data(spark: SparkSession, root: str) -> DataFrame:
+    """Export again every day whose user rows changed after its last good run began."""
+    estate = Estate(spark, root, label="late-data")
+    todo = late_periods(read_table(spark, root, "run_log"), estate.jobs_df, read_table(spark, root, "user_day"))
+    return spark.createDataFrame(export_again(estate, todo, ["last_retry", "n_late"]),
+                                 RERUN_SCHEMA.format(last="last_retry", more="n_late bigint, "))
 
 
 def reconcile_export(spark: SparkSession, root: str, job_id: int = ACCOUNT_DETAIL_JOB,

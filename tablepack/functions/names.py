@@ -157,3 +157,17 @@ def stem_fields(stem: Column) -> dict[str, Column]:
         "file_id": field(4),
         "region": field(5),
     }
+
+
+def run_of(stem: Column) -> Column:
+    """``interface.created.period.retry`` of a stem: what all files of one package have in common."""
+    return F.regexp_replace(stem, r"(\.[^.]*){3}$", "")
+
+
+def folder_text(value: str) -> str:
+    """A value as letters and digits, safe in a folder name on any file system; see :func:`folder_text_col`."""
+    return value.encode("utf-8").hex().upper()
+
+
+def folder_text_col(value: Column) -> Column:
+    return F.hex(value.cast("binary"))

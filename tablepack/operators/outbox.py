@@ -100,6 +100,21 @@ def package_completeness(listing: DataFrame) -> DataFrame:
                            F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
+def newest_packages(listing: DataFrame, complete: bool = True) -> DataFrame:
+    """Per folder, interface and period the package of the highest retry, as a number: PACKAGE_KEY and complete.
+
+    By default only complete packages count. Of equal retries the latest created one counts.
+    A retry that is no number doesn't.
+    """
+    packages = package_completeness(listing).withColumn("_r", F.col("retry").try_cast("bigint"))
+    if complete:
+        packages = packages.where("complete")
+    # Every column comes out of the aggregate: filters on them then stay above the parsing of file names.
+    best = F.max(F.struct("_r", *PACKAGE_KEY, "complete")).alias("best")
+    return packages.groupBy("dir", "interface", "period").agg(best).where("best._r IS NOT NULL").select(
+        *[F.col(f"best.{c}").alias(c) for c in (*PACKAGE_KEY, "complete")])
+
+
 _FILES_SQL = """
 l AS (SELECT path, arg_max(length, modification_time) AS length, arg_max(content, modification_time) AS content
       FROM outbox_files GROUP BY path),

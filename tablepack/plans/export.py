@@ -158,7 +158,9 @@ def written_rows(spark: SparkSession, result: PackageResult) -> int:
 
 
 def check_row(interface: str, period: str, retry: int, source_rows: int, written: int) -> tuple:
-    return (interface, period, 1, f"{retry:02d}", int(source_rows), int(written))
+    """The check_log row of a run. Its repeat_no is the highest retry before this run: the previous one, or none."""
+    before = f"{retry - 1:02d}" if retry else None
+    return (interface, period, 1, before, int(source_rows), int(written))
 
 
 def run_row(run_uuid: str, job: ExportJob, period: str, result: PackageResult, begin: _dt.datetime,
@@ -202,9 +204,9 @@ def export_job(spark: SparkSession, job: ExportJob, period: str, store: AuditSto
         return RunOutcome(job.table_name, period, retry, result.check_name, 0, 0, 0, 0, True, run_uuid,
                           directory, written=False, package=result)
     store.append_rows("file_log", [(run_uuid, job.table_name, f.data_name, "1") for f in result.files])
-    # The payload's row count was taken when its rows were staged, so the
-    # query does not run a second time; the table basis counts its table.
-    source = result.n_rows if basis == "payload" else expected_rows(spark, job, payload, basis)
+    # The payload's rows were counted as they were staged, so the query does
+    # not run a second time; the table basis counts its table.
+    source = result.staged_rows if basis == "payload" else expected_rows(spark, job, payload, basis)
     written = written_rows(spark, result)
     ok = source == written
     store.append_rows("check_log", [check_row(job.table_name, period, retry, source, written)])

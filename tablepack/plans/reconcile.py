@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablepack.functions.names import run_of
+from tablepack.operators.outbox import newest_packages, package_files
 from tablepack.plans.export import (
     ExportJob, ReconciliationError, check_row, expected_rows, written_rows,
 )
 from tablepack.plans.sink import PackageResult
 from tablepack.plans.store import AuditStore
+from tablepack.sources.package import data_lines
 
 RESULT_SCHEMA = (
     "interface_name string, data_date string, serial_num int, repeat_no string, source_rows bigint, "
@@ -40,3 +43,25 @@ def reconcile_export(spark: SparkSession, job: ExportJob, result: PackageResult,
             f"{job.table_name} {result.run.period} retry {result.run.retry:02d}: expected {source}, read back {written}"
         )
     return spark.createDataFrame([row + (ok,)], RESULT_SCHEMA)
+
+
+def newest_read_back(spark: SparkSession, listing: DataFrame) -> DataFrame:
+    """What the newest package of each period holds on disk: interface, period, retry, n_rows, n_bytes, complete.
+
+    ``listing`` describes files that can be read at their paths. Rows are the
+    lines of the DATA files and bytes their decompressed size.
+    """
+    key = ["dir", "run"]
+    newest = newest_packages(listing, complete=False).withColumn(
+        "run", F.concat_ws(".", "interface", "created", "period", "retry"))
+    files = package_files(listing).where("kind = 'DATA'").withColumn("run", run_of(F.col("stem"))).join(
+        newest.select(*key), key).select(*key, "path", "file_name").collect()
+    lines = data_lines(spark, [f["path"] for f in files]).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("n_bytes").alias("bytes"))
+    names = spark.createDataFrame([(f["dir"], f["run"], f["file_name"]) for f in files],
+                                  "dir string, run string, file_name string")
+    totals = names.join(lines, "file_name").groupBy(*key).agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+    return newest.join(totals, key, "left").select(
+        "interface", "period", F.col("retry").cast("int").alias("retry"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("bytes", F.lit(0)).cast("long").alias("n_bytes"), "complete")

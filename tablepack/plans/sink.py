@@ -18,9 +18,8 @@ How it runs:
 3. Per-segment byte totals (one row per segment) give each segment's first
    byte offset; a running sum inside each segment gives every record's global
    offset, hence its file id.
-4. Files lying wholly inside one segment are written where they are; only
-   files that straddle a segment boundary are shuffled by file id. Every file
-   id is therefore written by exactly one task, as one part file.
+4. The records are shuffled once by file id, so every file is written by
+   exactly one task, as one part file.
 5. Staged part files are renamed to package names, then VALs, then CHECK.
    The save mode is applied only after staging succeeded.
 """
@@ -69,6 +68,8 @@ class PackageResult:
     run: RunName
     written: bool
     files: list[ManifestEntry] = field(default_factory=list)
+    # Rows of the payload, counted where they were staged and not from the files planned afterwards.
+    staged_rows: int = 0
 
     @property
     def check_name(self) -> str:
@@ -197,7 +198,17 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
     to. ``write_tasks`` limits how many tasks write DATA files. Replaced files are moved into
     ``_superseded/`` inside the folder, not deleted.
     """
-    spark = payload.sparkSession
+    # Dealt out evenly whatever the payload's size, column names or repeated rows.
+    dealt = drop_meta_columns(payload).repartition(staging_tasks(payload.sparkSession))
+    return write_records(record_frame(dealt, on_delimiter, null_text, charset), directory, interface, period, retry,
+                         created, mode, cap, codec, write_tasks)
+
+
+def write_records(records: DataFrame, directory: str, interface: str, period: str, retry, created: str | None = None,
+                  mode: str = "errorifexists", cap: int = GIB, codec: str = "gzip",
+                  write_tasks: int | None = None) -> PackageResult:
+    """:func:`write_package` for records that are encoded already: ``body`` and ``n_bytes`` as in :func:`record_frame`."""
+    spark = records.sparkSession
     interface = _require(interface, "table")
     period = _require(period, "date")
     retry_s = _require(retry, "retry")
@@ -213,10 +224,6 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
     run = RunName(interface, created, period, retry_n)
     directory = directory.rstrip("/")
 
-    # Dealt out evenly whatever the payload's size, column names or repeated rows.
-    dealt = drop_meta_columns(payload).repartition(staging_tasks(spark))
-    records = record_frame(dealt, on_delimiter, null_text, charset)
-
     fs = HadoopFS(spark)
     existing = [e for e in fs.list(directory) if not e.is_dir and is_package_file(e.name)]
     if existing and save_mode == "errorifexists":
@@ -231,16 +238,17 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
     staging = f"{directory}/_staging-{uuid.uuid4().hex}"
     try:
         mat = _materialize(spark, records, f"{staging}/records")
-        files = _stage_files(spark, mat, run, staging, cap, codec, write_tasks)
+        files, staged_rows = _stage_files(spark, mat, run, staging, cap, codec, write_tasks)
         _publish(fs, directory, staging, run, files, existing, save_mode, codec)
     finally:
         if fs.exists(staging):
             fs.delete(staging, recursive=True)
-    return PackageResult(directory, run, written=True, files=files)
+    return PackageResult(directory, run, written=True, files=files, staged_rows=staged_rows)
 
 
 def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str, cap: int,
-                 codec: str, write_tasks: int | None = None) -> list[ManifestEntry]:
+                 codec: str, write_tasks: int | None = None) -> tuple[list[ManifestEntry], int]:
+    """Write DATA and VAL files under ``staging``; returns them and the number of staged records."""
     stats = mat.groupBy("_part").agg(
         F.sum("n_bytes").alias("b"), F.count(F.lit(1)).alias("r"), F.max("n_bytes").alias("m")
     ).collect()
@@ -251,7 +259,7 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
          .option("compression", codec).option("lineSep", "\r\n").text(f"{data_dir}/file_id=1"))
         entries = [ManifestEntry(1, run.data_name(1, codec), run.val_name(1), 0, 0)]
         _stage_vals(spark, entries, val_dir)
-        return entries
+        return entries, 0
 
     stats.sort(key=lambda r: r["_part"])
     rows, acc = [], 0
@@ -294,7 +302,7 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
      .option("compression", codec).option("lineSep", "\r\n").option("maxRecordsPerFile", 0)
      .text(data_dir))
     _stage_vals(spark, entries, val_dir)
-    return entries
+    return entries, sum(int(r["r"]) for r in stats)
 
 
 def _stage_vals(spark: SparkSession, entries: list[ManifestEntry], val_dir: str) -> None:

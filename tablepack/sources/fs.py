@@ -6,6 +6,7 @@ is always written and read by Spark tasks.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,15 @@ class HadoopFS:
         finally:
             out.close()
 
+    def commit_text(self, path: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all; fails when it exists."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        folder, name = path.rsplit("/", 1)
+        partial = f"{folder}/_{name}-{uuid.uuid4().hex}"
+        self.write_text(partial, text)
+        self.rename(partial, path)
+
     def read_bytes(self, path: str) -> bytes:
         stream = self._fs(path).open(self._path(path))
         try:

@@ -11,17 +11,18 @@ from pyspark.sql import types as T
 from tablepack.session import enable_java_charsets
 
 
-def data_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def data_lines(spark: SparkSession, paths: Sequence[str], skip_corrupt: bool = False) -> DataFrame:
     """Every CR LF-ended line of the given DATA files: ``file_name``, ``value``
     (the raw encoded bytes as a string) and ``n_bytes`` (including CR LF).
 
     Files are named explicitly, so VAL, CHECK, temporary files and other runs'
-    files in the same folder are never read.
+    files in the same folder are never read. With ``skip_corrupt``, a damaged
+    file gives the lines before the damage instead of an error.
     """
     if not paths:
         return spark.createDataFrame([], "file_name string, value string, n_bytes bigint")
     return (
-        spark.read.option("lineSep", "\r\n").text(list(paths))
+        spark.read.option("lineSep", "\r\n").option("ignoreCorruptFiles", skip_corrupt).text(list(paths))
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("value"),
@@ -61,12 +62,17 @@ def package_scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType
     text ``null`` reads back as NULL. Without a schema, each line comes back
     decoded as one ``line`` column.
     """
-    enable_java_charsets(spark)
-    lines = data_lines(spark, paths)
+    return typed_lines(data_lines(spark, paths), schema, charset, null_text).drop("n_bytes")
+
+
+def typed_lines(lines: DataFrame, schema: T.StructType | None = None, charset: str = "GBK",
+                null_text: str = "null") -> DataFrame:
+    """The fields of :func:`data_lines` as in :func:`package_scan`, between ``file_name`` and each line's ``n_bytes``."""
+    enable_java_charsets(lines.sparkSession)
     text = F.decode(F.col("value").cast("binary"), charset)
     if schema is None:
-        return lines.select("file_name", text.alias("line"))
-    split = lines.select("file_name", F.split(text, "\t", -1).alias("_fields"))
+        return lines.select("file_name", text.alias("line"), "n_bytes")
+    split = lines.select("file_name", "n_bytes", F.split(text, "\t", -1).alias("_fields"))
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.element_at(F.col("_fields"), i + 1)
@@ -76,4 +82,4 @@ def package_scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType
         else:
             typed = value.try_cast(f.dataType)
         cols.append(typed.alias(f.name))
-    return split.select("file_name", *cols)
+    return split.select("file_name", *cols, "n_bytes")

@@ -8,8 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablepack.estate import exports
+from tablepack.operators.outbox import list_outbox, package_completeness
 from tablepack.plans import export as ex
-from tablepack.plans import migrate
+from tablepack.plans import migrate, sink
 from tablepack.plans.store import AuditStore
 from tablepack.sources.tables import read_table, register_tables
 
@@ -41,7 +43,8 @@ def test_two_runs_get_retries_00_and_01(spark, scratch, store):
     files = store.table("file_log").where("uuid = 'u1'").collect()
     assert [f.file_name for f in files] == [a.package.files[0].data_name]
     checks = store.table("check_log").collect()
-    assert sorted(c.repeat_no for c in checks) == ["00", "01"]
+    # A check names the retry before its own run, and none for a period's first run.
+    assert {c.repeat_no for c in checks} == {None, "00"}
 
 
 def test_migrated_job_runs(spark, scratch, store):
@@ -65,6 +68,61 @@ def test_mismatch_is_logged_then_raised(spark, scratch, store):
     assert store.table("run_log").first().status == "0"
 
 
+def test_a_record_lost_after_staging_fails_the_check(spark, scratch, store, monkeypatch):
+    """The expected count is taken where the records are staged, not from the files planned afterwards."""
+    placed = sink._file_ids
+    monkeypatch.setattr(sink, "_file_ids", lambda mat, *args: placed(mat.where("_pos > 0"), *args))
+    out = ex.export_job(spark, JOB, "20241201", store, outbox_root=os.path.join(scratch, "o"), raise_on_mismatch=False)
+    assert not out.ok and out.source_rows == out.n_rows + 1
+    assert store.table("run_log").first().status == "0"
+
+
+def test_failed_periods(spark):
+    """One period logged in three ways, of which the highest retry counts; a repeated check that differs once."""
+    checks = [("A", "20240101", None, 5, 4), ("A", "2024-01-01", "00", 5, 5), ("A", " 20240101 ", "01", 5, 4),
+              ("B", "20240101", None, 5, 4), ("B", "20240101", "00", 5, 5),
+              ("C", "202401", "09", 5, 5), ("C", "202401", "09", 5, 6), ("C", "202401", "2", 5, 5)]
+    log = spark.createDataFrame(checks, "interface_name string, data_date string, repeat_no string, source_rows long, written_rows long")
+    assert {tuple(r) for r in exports.failed_periods(log).collect()} == {("A", "20240101", 2), ("C", "202401", 10)}
+
+
+def test_reruns_all_stand(spark, sf001):
+    """Every rerun that got a number has a complete package afterwards, whatever its job's save mode."""
+    seen = []
+    original = exports.Estate.__init__
+
+    def watched(self, *args, **kwargs):
+        original(self, *args, **kwargs)
+        seen.append(self)
+
+    exports.Estate.__init__ = watched
+    try:
+        runs = [r for r in exports.rerun_failed_exports(spark, sf001).collect() if r.retry is not None]
+    finally:
+        exports.Estate.__init__ = original
+    standing = package_completeness(list_outbox(spark, seen[0].outbox)).where("complete").collect()
+    assert runs and {(r.interface_name, r.period, r.retry) for r in runs} == {
+        (p.interface, p.period, int(p.retry)) for p in standing}
+
+
+def test_late_periods(spark):
+    def run(uuid, name, day, retry, begin, status="1"):
+        return (uuid, name, day, retry, begin, begin, status, 1)
+
+    log = spark.createDataFrame([
+        run("a", "X", "20240101", "00", "2024-01-02 01:00:00"), run("b", "X", "20240101", "01", "2024-01-03 01:00:00.500"),
+        run("b", "X", "20240101", "01", "2024-01-05 01:00:00"), run("c", "X", "20240102", "00", "2024-01-03 01:00:00", "0"),
+        run("d", "Y", "20240101", "00", "2024-01-09 01:00:00"), run("e", "Z", "20240101", "00", "2024-01-01 01:00:00"),
+    ], "uuid string, interface_name string, data_date string, repeat_no string, begin_time string, end_time string, "
+       "status string, data_row_count long")
+    jobs = spark.createDataFrame([(1, "X", "user_day"), (2, "X", "user_day"), (3, "Y", "user_day"), (4, "Z", "other")],
+                                 "id long, table_name string, source_table string")
+    rows = spark.createDataFrame([("20240101", "20240103010000499"), ("20240101", "20240103010000501"),
+                                  ("20240101", "20240103010000501"), ("20240102", "20240109000000000")],
+                                 "stat_date string, _hoodie_commit_time string")
+    assert [tuple(r) for r in exports.late_periods(log, jobs, rows).collect()] == [(2, "X", "20240101", 1, 2)]
+
+
 def test_rejected_payload_writes_nothing(spark, scratch, store):
     job = ex.ExportJob(8, "WTX_D_08", "SELECT stat_date, open_date FROM user_day WHERE stat_date = ?", "append",
                        "/out/x", 1, None, None)
