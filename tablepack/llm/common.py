@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,24 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(BATCH_BYTES))
 
 
+def share(spark: SparkSession, value, build: Callable = lambda value: value) -> Callable:
+    """Send ``value`` to the tasks; the returned function gives ``build(value)`` there.
+
+    The value travels with the code of its class, so executors need no copy of
+    this package. A worker unpacks a broadcast value once: what is built from
+    it is put beside it and serves all later tasks of that worker.
+    """
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get():
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(pickle.loads(held["packed"]))
+        return held["built"]
+
+    return get
+
+
 def label_fold(doc_id: str = "doc_id", folds: int = 5):
     """Fold of a document: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

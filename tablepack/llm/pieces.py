@@ -15,13 +15,15 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepack.llm.common import bound_batches, in_slices
+from tablepack.llm.common import bound_batches, in_slices, share
 
 CHUNK_CHARS = 32_768
 # Distinct words whose pieces a task keeps at hand.
@@ -225,8 +227,9 @@ class Vocabulary:
         """Ids of the pieces of many whole texts."""
         return [np.frombuffer(b"".join(words), np.int32) for words in self.units(texts)]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    def spelling(self) -> list[bytes]:
+        """What each id spells; nothing for control pieces."""
+        return [self.texts.get(i, b"") for i in range(len(self.scores))]
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -255,8 +258,9 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     and sent to the tasks.
     """
     with open(model_file, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    longest = Vocabulary(shared.value).longest
+        model = file.read()
+    vocabulary = share(docs.sparkSession, model, Vocabulary)
+    longest = Vocabulary(model).longest
     text = F.when(F.length(text_col) > 0, F.concat(F.lit(" "), text_col)).otherwise("")
     rows = (docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
             .withColumn("key", F.xxhash64("text"))
@@ -268,9 +272,8 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
               .repartition("doc_id", "key", "chunk"))
 
     def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(shared.value)
         for batch in batches:
-            matrices = [vocabulary.transfer(t, min(len(t), chunk_chars)).ravel() for t in batch.text]
+            matrices = [vocabulary().transfer(t, min(len(t), chunk_chars)).ravel() for t in batch.text]
             yield batch[["doc_id", "key", "chunk"]].assign(matrix=matrices)
 
     def borders(one: pd.DataFrame) -> pd.DataFrame:
@@ -278,44 +281,64 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
         states = border_states([m.reshape(longest, longest) for m in one.matrix])
         return one[["doc_id", "key", "chunk"]].assign(enter=states[:-1], leave=states[1:])
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(shared.value)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary()
         for batch in batches:
-            for first, part in in_slices(batch.text):
-                rows = batch.iloc[first:first + len(part)]
-                reach = (rows.enter + rows.leave).to_numpy()
-                pieces = vocabulary.encode_all(["" if r else t[:chunk_chars] for t, r in zip(part, reach, strict=True)])
+            enter, leave = (batch.column(c).to_numpy() for c in ("enter", "leave"))
+            for first, part in in_slices(batch.column("text").to_pylist()):
+                reach = enter[first:first + len(part)] + leave[first:first + len(part)]
+                words = known.units(["" if r else t[:chunk_chars] for t, r in zip(part, reach, strict=True)])
                 for i in np.flatnonzero(reach):
                     size = min(len(part[i]), chunk_chars)
-                    pieces[i] = vocabulary.encode(part[i], size, rows.enter.iloc[i], rows.leave.iloc[i])
-                yield rows[["doc_id", "key", "chunks", "chunk"]].assign(n_pieces=list(map(len, pieces)), pieces=pieces)
-
+                    words[i] = [known.encode(part[i], size, int(enter[first + i]), int(leave[first + i])).tobytes()]
+                counts = np.array([sum(map(len, one)) // 4 for one in words])
+                pieces = np.frombuffer(b"".join(chain.from_iterable(words)), np.int32)
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pieces)
+                same = [batch.column(c).slice(first, len(part)) for c in ("doc_id", "key", "chunks", "chunk")]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(counts), lists], names)
+
+    names = ["doc_id", "key", "chunks", "chunk", "n_pieces", "pieces"]
     keys = "doc_id long, key long, chunk int"
     states = (giants.dropDuplicates(["doc_id", "key", "chunk"]).mapInPandas(transfer, f"{keys}, matrix array<double>")
               .groupBy("doc_id", "key").applyInPandas(borders, f"{keys}, enter int, leave int"))
     short = rows.where("chunks = 1").select("doc_id", "key", "chunks", F.lit(0).alias("chunk"), "text",
                                             F.lit(0).alias("enter"), F.lit(0).alias("leave"))
-    return (short.unionByName(giants.join(states, ["doc_id", "key", "chunk"]).select(short.columns))
-            .mapInPandas(encode, "doc_id long, key long, chunks int, chunk int, n_pieces long, pieces array<int>"))
+    g, s = giants.alias("g"), states.alias("s")
+    same = F.col("g.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("g.key") == F.col("s.key"))
+    long = g.join(s, same & (F.col("g.chunk") == F.col("s.chunk"))).select("g.*", "enter", "leave")
+    return (short.unionByName(long)
+            .mapInArrow(encode, "doc_id long, key long, chunks int, chunk int, n_pieces long, pieces array<int>"))
 
 
-def _with_text(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` with the text that each row's pieces spell."""
+def _spelling(encoded: DataFrame, model_file: str):
+    """What each id of the vocabulary spells, sent to the tasks."""
     bound_batches(encoded.sparkSession)
     with open(model_file, "rb") as file:
-        shared = encoded.sparkSession.sparkContext.broadcast(file.read())
+        return share(encoded.sparkSession, Vocabulary(file.read()).spelling())
+
+
+def _spelled(batch: pa.RecordBatch, spelling: list[bytes]) -> Iterator[bytes]:
+    """The bytes that each row's pieces spell."""
+    lists = batch.column("pieces")
+    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy().tolist()
+    for start, end in zip(ends, ends[1:]):
+        yield b"".join(map(spelling.__getitem__, ids[start:end].tolist()))
+
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(shared.value)
+def _with_text(encoded: DataFrame, spelling) -> DataFrame:
+    """``encoded`` with the text that each row's pieces spell in place of the pieces."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.assign(text=[vocabulary.decode(p) for p in batch.pieces])
+            texts = pa.array([t.decode("utf-8", "replace") for t in _spelled(batch, spelling())], pa.string())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), texts], [*kept, "text"])
 
-    return encoded.mapInPandas(decode, encoded.withColumn("text", F.lit("")).schema)
+    kept = [c for c in encoded.columns if c != "pieces"]
+    return encoded.mapInArrow(decode, encoded.select(kept).withColumn("text", F.lit("")).schema)
 
 
-def _joined(encoded: DataFrame, model_file: str) -> DataFrame:
+def _joined(encoded: DataFrame, spelling) -> DataFrame:
     """Rows doc_id, key, copies, text: each long text once, put together from its chunks."""
-    parts = _with_text(encoded.where("chunks > 1").select("doc_id", "key", "chunk", "pieces"), model_file)
+    parts = _with_text(encoded.where("chunks > 1").select("doc_id", "key", "chunk", "pieces"), spelling)
     text = F.array_join(F.transform(F.sort_array(F.collect_set(F.struct("chunk", "text"))), lambda p: p["text"]), "")
     return parts.groupBy("doc_id", "key").agg(F.count_if(F.col("chunk") == 0).cast("int").alias("copies"), text.alias("text"))
 
@@ -325,8 +348,9 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
 
     A text comes back as often as it was encoded. ``encoded`` is read twice, so it had better come from files.
     """
-    short = _with_text(encoded.where("chunks = 1").select("doc_id", "pieces"), model_file)
-    long = _joined(encoded, model_file).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    spelling = _spelling(encoded, model_file)
+    short = _with_text(encoded.where("chunks = 1").select("doc_id", "pieces"), spelling)
+    long = _joined(encoded, spelling).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return short.select("doc_id", "text").unionByName(long.select("doc_id", "text")).select(
         "doc_id", F.substring("text", 2, 2_147_483_647).alias("text"))
 
@@ -337,9 +361,19 @@ def round_trips(encoded: DataFrame, model_file: str) -> DataFrame:
     Texts are compared by their 64-bit hash, so only long ones have to be put
     together. ``encoded`` is read several times, so it had better come from files.
     """
-    same = (F.xxhash64("text") == F.col("key")).alias("exact")
-    short = _with_text(encoded.where("chunks = 1"), model_file).select(*encoded.columns, same)
-    back = _joined(encoded, model_file).select("doc_id", "key", same).alias("b")
+    spelling = _spelling(encoded, model_file)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
+        for batch in batches:
+            # The same hash, with the same seed, as the column function's that made the key.
+            hashes = np.array([xxh64_intdigest(t, 42) for t in _spelled(batch, spelling())], np.uint64).view(np.int64)
+            exact = pa.array(hashes == batch.column("key").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, exact], [*batch.schema.names, "exact"])
+
+    short = encoded.where("chunks = 1").mapInArrow(check, encoded.withColumn("exact", F.lit(True)).schema)
+    back = _joined(encoded, spelling).select("doc_id", "key", (F.xxhash64("text") == F.col("key")).alias("exact")).alias("b")
     long = encoded.where("chunks > 1").alias("e").join(
         back, F.col("e.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("e.key") == F.col("b.key")))
     return short.unionByName(long.select("e.*", "exact"))
