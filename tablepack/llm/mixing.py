@@ -91,11 +91,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: each as often as it is taken, rounded to whole texts.
 
     Options are those of :func:`mix_sources`. A document without words is left
-    out. Ids repeat where documents do; ids are expected to be unique in ``docs``.
+    out. Rows without an id go by a hash of their text. Rows that share an id
+    are taken each on its own.
     """
-    id_col = options.get("id_col", "doc_id")
-    copies = (mix_sources(docs, **options).where("taken > 0")
-              .select(F.col("doc_id").alias(id_col), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-              .where("_copies > 0"))
-    return (docs.join(copies, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(docs.columns))
+    id_col, text_col = options.pop("id_col", "doc_id"), options.get("text_col", "text")
+    known = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)))
+    one = F.struct("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("copies"))
+    taken = mix_sources(known, id_col="_id", **options).select(one.alias("one")).groupBy(F.col("one.doc_id").alias("_id")).agg(
+        F.sort_array(F.collect_list("one.copies"), asc=False).alias("_copies"))
+    # Nearly always the only one; rows that share an id are told apart by their order.
+    place = F.row_number().over(Window.partitionBy("_id").orderBy(F.xxhash64(text_col)))
+    copies = F.coalesce(F.get("_copies", F.col("_place") - 1), F.lit(0))
+    return (known.withColumn("_place", place).join(taken, "_id").withColumn("_copies", copies).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))

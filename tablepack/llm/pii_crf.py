@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablepack.llm.common import share
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("O", *(f"{p}-{k}" for k in KINDS for p in "BI"))
 
@@ -68,15 +70,19 @@ words and words and more words follow here
 The End of the story . It was good .
 """
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address from its "@" on, and what may stand before.
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+_LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
+# No match can begin within a run of digits that doesn't begin with its first one; so long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # A stretch in which any match of the three number patterns lies whole.
 _NUMBERS = re.compile(r"[0-9+][0-9\x20().+-]*")
-_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]*@[A-Za-z0-9._%+@-]*")
 _MARKED = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
+# Words of sequences, padding included, that are decoded at once.
+CELLS = 16_384
 _EDGES = "\"'.,;:!?"
 
 Span = tuple[int, int, int]  # start, end, position of the kind in KINDS
@@ -93,7 +99,7 @@ def _digits(text: str) -> str:
 
 
 def _is_ip(text: str) -> bool:
-    return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in text.split(".")))
 
 
 _CHECKS = ((1, _IP, _is_ip),
@@ -101,12 +107,23 @@ _CHECKS = ((1, _IP, _is_ip),
            (3, _PHONE, lambda t: 10 <= len(_digits(t)) <= 15))
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """E-mail addresses, found from one "@" to the next; each reaches back no further than the one before."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        domain = _DOMAIN.match(text, at) if start < at else None
+        if domain:
+            end = domain.end()
+            yield start, end, 0
+        at = text.find("@", max(at + 1, end))
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data: each pattern's leftmost matches that pass its check."""
-    found = []
-    if "@" in text:
-        found += [(m.start(), m.end(), 0) for zone in _ADDRESS.finditer(text)
-                  for m in _EMAIL.finditer(text, zone.start(), zone.end())]
+    found = list(_emails(text))
     for zone in _NUMBERS.finditer(text):
         if zone.end() - zone.start() > 6:
             for kind, pattern, check in _CHECKS:
@@ -150,8 +167,10 @@ class TokenField:
         """The best labels of many sequences of word shapes, by Viterbi over all of them at once."""
         out: list[list[int]] = [[] for _ in sequences]
         order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        for at in range(0, len(order), 1024):
-            part = order[at:at + 1024]
+        while order:
+            # As many as fill CELLS when padded to the longest, which stands last.
+            part = order[-max(1, CELLS // max(1, len(sequences[order[-1]]))):]
+            del order[-len(part):]
             scores, lengths = _padded([self.emissions(sequences[i]) for i in part])
             best, back = scores[:, 0], []
             for t in range(1, scores.shape[1]):
@@ -255,25 +274,32 @@ def find_spans(texts: list[str], field: TokenField) -> list[list[Span]]:
             places.append((n, [None] * len(before) + words))
             sequences.append([shape(w) for w in before] + [shape(w[0]) for w in words])
             end = words[-1].end()
+    # For each text with findings, which characters belong to some span.
+    taken: dict[int, bytearray] = {}
     for (n, words), labels in zip(places, field.decode(sequences), strict=True):
         open_span: list[int] | None = None
         for word, label in [*zip(words, labels, strict=True), (None, 0)]:
             if open_span and not (word and label and label % 2 == 0 and (label - 1) // 2 == open_span[2]):
-                _add(fixed[n], texts[n], *open_span)
+                if n not in taken:
+                    taken[n] = bytearray(len(texts[n]))
+                    for start, stop, _ in fixed[n]:
+                        taken[n][start:stop] = b"\1" * (stop - start)
+                _add(fixed[n], taken[n], texts[n], *open_span)
                 open_span = None
             if word and label:
                 open_span = [open_span[0] if open_span else word.start(), word.end(), (label - 1) // 2]
     return [sorted(spans, key=lambda s: (s[0], s[2])) for spans in fixed]
 
 
-def _add(spans: list[Span], text: str, start: int, end: int, kind: int) -> None:
+def _add(spans: list[Span], taken: bytearray, text: str, start: int, end: int, kind: int) -> None:
     """Add a span of the field, without the punctuation around it, unless it touches one that is there."""
     while start < end and text[start] in _EDGES:
         start += 1
     while start < end and text[end - 1] in _EDGES:
         end -= 1
-    if start < end and all(end <= s or e <= start for s, e, _ in spans):
+    if start < end and taken.find(1, start, end) < 0:
         spans.append((start, end, kind))
+        taken[start:end] = b"\1" * (end - start)
 
 
 def personal_data(docs: DataFrame, field: TokenField | None = None, id_col: str = "doc_id",
@@ -285,12 +311,12 @@ def personal_data(docs: DataFrame, field: TokenField | None = None, id_col: str
     ``masked`` is the text with each span replaced by its kind in angle
     brackets. Null texts count as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(field or train_field(labelled_lines()))
+    shared = share(docs.sparkSession, field or train_field(labelled_lines()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch.text]
-            every = find_spans(texts, shared.value)
+            every = find_spans(texts, shared())
             yield pd.DataFrame({
                 "doc_id": batch.doc_id, "masked": [mask(t, s) for t, s in zip(texts, every, strict=True)],
                 "patterns": [_rows(pattern_spans(t)) if s else [] for t, s in zip(texts, every, strict=True)],
@@ -303,11 +329,11 @@ def personal_data(docs: DataFrame, field: TokenField | None = None, id_col: str
 
 def masked_documents(docs: DataFrame, field: TokenField | None = None) -> DataFrame:
     """The rows of ``docs`` with the personal data in ``text`` replaced by its kind; null texts stay null."""
-    shared = docs.sparkSession.sparkContext.broadcast(field or train_field(labelled_lines()))
+    shared = share(docs.sparkSession, field or train_field(labelled_lines()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans = find_spans([t or "" for t in batch.text], shared.value)
+            spans = find_spans([t or "" for t in batch.text], shared())
             yield batch.assign(text=[t and mask(t, s) for t, s in zip(batch.text, spans, strict=True)])
 
     return docs.mapInPandas(run, docs.schema)

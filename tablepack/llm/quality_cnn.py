@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepack.llm.common import bound_batches, in_slices, label_fold
+from tablepack.llm.common import bound_batches, in_slices, label_fold, share
 
 CHUNK, WIDTH, STRIDE, DEPTH, FILTERS = 512, 8, 2, 8, 32
 # Labelled documents learned from, at most, of each class.
@@ -149,11 +149,11 @@ def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     """
     kept = [c for c in docs.columns if c not in ("text", "score", "held_out", "predicted")]
     bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = [score(shared.value, part) for _, part in in_slices(batch.text)]
+            scores = [score(shared(), part) for _, part in in_slices(batch.text)]
             yield batch[kept].assign(score=np.concatenate(scores or [[]]).astype(float))
 
     schema = docs.select(kept).withColumn("score", F.lit(0.0)).schema
@@ -164,11 +164,11 @@ def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
 def good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs``, as they are, whose text scores at least ``threshold``."""
     bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = [score(shared.value, part) for _, part in in_slices(batch.text)]
+            scores = [score(shared(), part) for _, part in in_slices(batch.text)]
             yield batch[np.concatenate(scores or [[]]) >= threshold]
 
     return docs.mapInPandas(run, docs.schema)

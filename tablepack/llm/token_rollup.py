@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablepack.llm.common import share
 from tablepack.sources.fs import HadoopFS
 
 # How the rank files' vocabularies split a text into pieces.
@@ -27,13 +28,33 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 KEYS = ["source", "lang", "tokenizer"]
 # Longest text handed to the tokenizer at once; longer ones are cut before a word, where pieces end anyway.
 CUT_CHARS = 200_000
+_BETWEEN = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+# White space as the tokenizer understands it, and how much in a row counts as long.
+BLANKS = 10_000
+_LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % BLANKS)
 
 
-def _parts(text: str) -> Iterator[str]:
-    """The text in parts that tokenize as the whole does: cut before a space that stands between two letters."""
+def _parts(text: str) -> Iterator[tuple[str, bool]]:
+    """The text in parts that tokenize as the whole does, and whether a part is a long run of white space.
+
+    Such a run without its last character is one piece to the tokenizer, which
+    can't look for its end itself: it would run out of stack.
+    """
+    start = 0
+    for run in _LONG_BLANKS.finditer(text) if len(text) > BLANKS else ():
+        for part in _cut(text[start:run.start()]):
+            yield part, False
+        start = run.end() - (run.end() < len(text))
+        yield text[run.start():start], True
+    for part in _cut(text[start:]):
+        yield part, False
+
+
+def _cut(text: str) -> Iterator[str]:
+    """Parts of about CUT_CHARS, cut before a space that stands between two letters."""
     start = 0
     while len(text) - start > CUT_CHARS:
-        cut = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])").search(text, start + CUT_CHARS)
+        cut = _BETWEEN.search(text, start + CUT_CHARS)
         if not cut:
             break
         yield text[start:cut.start()]
@@ -49,15 +70,20 @@ def count_tokens(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     """
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    kept = [c for c in docs.columns if c != text_col]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encodings(ranks: dict[bytes, int]):
         import tiktoken
 
-        encoding = tiktoken.Encoding("rollup", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        return [tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
+                for name, split in (("text", SPLIT_PATTERN), ("blanks", r"\s+"))]
+
+    shared = share(docs.sparkSession, ranks, encodings)
+    kept = [c for c in docs.columns if c != text_col]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encodings = shared()
         for batch in batches:
-            tokens = [sum(len(encoding.encode_ordinary(p)) for p in _parts(t or "")) for t in batch[text_col]]
+            tokens = [sum(len(encodings[blank].encode_ordinary(p)) for p, blank in _parts(t or "")) for t in batch[text_col]]
             yield batch[kept].assign(tokens=tokens)
 
     schema = docs.select(kept).withColumn("tokens", F.lit(0).cast("long")).schema

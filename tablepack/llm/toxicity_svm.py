@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepack.llm.common import in_slices, label_fold
+from tablepack.llm.common import in_slices, label_fold, share
 
 DECAY = np.float32(0.5)
 LANDMARKS = 64
@@ -29,12 +29,17 @@ LANDMARKS = 64
 PIECE = 24
 # Labelled documents learned from, at most, of each class, and distinct words of the clean ones among them.
 SAMPLE_PER_CLASS, CLEAN_WORDS = 1500, 40_000
+# Most frequent toxic words among which the landmarks are chosen; all of them are learned from.
+TELLING_WORDS = 600
 # Share of different toxic texts in which a word must occur to be learned as toxic.
 TELLING_SHARE = 0.012
-# How many times as common such a word must be in toxic texts as in clean ones.
-TELLING_RATIO = 20
+# How many times as common such a word must be in toxic texts as in clean ones. Of 10 to 200, this found most toxic
+# texts and flagged fewest clean ones when each fold that is learned from was held back in turn.
+TELLING_RATIO = 60
 # How fast probability rises with the margin.
 SLOPE = 4.0
+# Largest table of three-character subsequences that is laid out in full (16 MB).
+DENSE_CELLS = 1 << 22
 _NOISE = re.compile(r"[\W\d_]+")
 
 
@@ -133,7 +138,9 @@ class ToxicityModel:
 
     landmarks: list[str]
     alphabet: np.ndarray
-    table: np.ndarray
+    # Only subsequences that occur in landmarks are kept, sorted: their number doesn't grow with the alphabet.
+    keys: np.ndarray
+    values: np.ndarray
     offset: float
 
     @classmethod
@@ -141,18 +148,33 @@ class ToxicityModel:
         codes = _codes(landmarks)
         alphabet = np.unique(codes[codes > 0])
         size = len(alphabet) + 1
-        table = np.zeros(size**3, np.float32)
+        table: Counter[int] = Counter()
         for row, weight in zip(codes, weights / np.sqrt(_own(codes)), strict=True):
-            letters = np.searchsorted(alphabet, row[row > 0])
+            letters = np.searchsorted(alphabet, row[row > 0]).tolist()
             for i, j, k in combinations(range(len(letters)), 3):
                 table[(letters[i] * size + letters[j]) * size + letters[k]] += weight * DECAY ** (k - i + 1)
-        return cls(landmarks, alphabet, table, offset)
+        keys = np.array(sorted(table), np.int64)
+        return cls(landmarks, alphabet, keys, np.array([table[k] for k in keys.tolist()], np.float32), offset)
+
+    def table(self) -> Callable[[np.ndarray], np.ndarray]:
+        """What gives the numbers of subsequences: a plain array where the alphabet is small, else a search."""
+        cells = (len(self.alphabet) + 1) ** 3
+        if cells <= DENSE_CELLS:
+            dense = np.zeros(cells, np.float32)
+            dense[self.keys] = self.values
+            return dense.take
+
+        def found(keys: np.ndarray) -> np.ndarray:
+            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            return np.where(self.keys[place] == keys, self.values[place], np.float32(0))
+
+        return found
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The machine's decision value for each word; words are taken in order of length to save work."""
         out = np.full(len(words), self.offset, np.float32)
         order = np.argsort([len(w) for w in words], kind="stable")
-        size = len(self.alphabet) + 1
+        size, weights = len(self.alphabet) + 1, self.table()
         for at in range(0, len(order), 1024):
             part = order[at:at + 1024]
             codes = _codes([words[i] for i in part])
@@ -163,7 +185,7 @@ class ToxicityModel:
                 for j in range(i + 1, width - 1):
                     pair = (letters[:, i] * size + letters[:, j]) * size
                     fade = DECAY ** np.arange(j - i + 2, width - i + 1, dtype=np.float32)
-                    total += self.table.take(pair[:, None] + letters[:, j + 1:]) @ fade
+                    total += weights(pair[:, None] + letters[:, j + 1:]) @ fade
             out[part] += total / np.sqrt(np.maximum(_own(codes), 1e-12))
         return out
 
@@ -216,7 +238,7 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     others = sorted(clean.keys() - set(telling), key=lambda w: (-clean[w], w))[:CLEAN_WORDS]
     if not telling or not others:
         return ToxicityModel.folded(["none"], np.zeros(1), -1.0)
-    alike = kernel(telling[:600], telling[:600])
+    alike = kernel(telling[:TELLING_WORDS], telling[:TELLING_WORDS])
     chosen: list[int] = []
     for i in range(len(alike)):
         if len(chosen) < LANDMARKS * 3 // 4 and (alike[i, chosen] < 0.6).all():
@@ -252,12 +274,12 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     documents of fold 0, which no model here learns from.
     """
     kept = [c for c in docs.columns if c not in ("text", "score", "held_out", "predicted")]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
         for batch in batches:
-            scores = [score(shared.value, part, known) for _, part in in_slices(batch.text)]
+            scores = [score(shared(), part, known) for _, part in in_slices(batch.text)]
             yield batch[kept].assign(score=np.concatenate(scores or [[]]).astype(float))
 
     schema = docs.select(kept).withColumn("score", F.lit(0.0)).schema
