@@ -25,7 +25,7 @@ from tablepack.plans.store import AuditStore
 from tablepack.session import new_work_dir
 from tablepack.sources.fs import HadoopFS
 from tablepack.sources.package import data_file_counts, package_scan as scan, small_file_texts
-from tablepack.sources.payload import payload_query, period_for, try_payload_query
+from tablepack.sources.payload import fill_placeholders, payload_query, period_for, tables_read, try_payload_query
 from tablepack.sources.tables import read_table, register_tables
 
 log = logging.getLogger(__name__)
@@ -421,6 +421,24 @@ def source_count(spark: SparkSession, root: str, period: str = "20241215") -> Da
     )
 
 
+SOURCE_TABLES_SCHEMA = "job_id bigint, interface_name string, source string, found boolean, declared boolean"
+
+
+def job_source_tables(spark: SparkSession, root: str, period: str = "20241201") -> DataFrame:
+    """Every table that each stored job's payload reads: whether it exists, and whether the job names it as its source.
+
+    A payload that isn't valid SQL gives one row without a table.
+    """
+    register_tables(spark, root)
+    rows = []
+    for job in ex.load_jobs(read_table(spark, root, "export_jobs")):
+        tables = tables_read(spark, fill_placeholders(job.payload, period_for(job.table_name, period)))
+        for name in sorted(tables) if tables is not None else [None]:
+            rows.append((job.id, job.table_name, name, name is not None and spark.catalog.tableExists(name),
+                         name is not None and (job.source_table or "").lower() == name))
+    return spark.createDataFrame(rows, SOURCE_TABLES_SCHEMA)
+
+
 def run_payload_query(spark: SparkSession, root: str, job_id: int = 1003, period: str = "20241210") -> DataFrame:
     """A stored job's payload for one period, over the estate's tables."""
     register_tables(spark, root)

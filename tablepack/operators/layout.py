@@ -24,6 +24,7 @@ out again file by file at the end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,8 @@ def ceil_div(a: Column, b) -> Column:
 # Target rows per range bucket: the greedy rule cuts a bucket in one pandas
 # frame, the offset rule in a Spark window that can spill.
 GREEDY_BUCKET_ROWS = 1_000_000
+# Stretches of buckets whose summaries one task joins up.
+SUMMARY_FANIN = 4
 OFFSET_BUCKET_ROWS = 10_000_000
 
 
@@ -219,82 +222,115 @@ _PIECE_SCHEMA = T.StructType([
 ])
 
 
-def _greedy_tables(sizes: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _greedy_tables(sizes: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For a fresh file starting at each record index a (0..m): bytes left open
-    at the end and files closed, by the greedy rule; plus prefix sums and, for
-    each a, the index just after the record that closes that file."""
+    at the end and files closed, by the greedy rule; plus prefix sums."""
     m = len(sizes)
     prefix = np.zeros(m + 1, dtype=np.int64)
     np.cumsum(sizes, out=prefix[1:])
-    nxt = np.searchsorted(prefix, prefix[:m] + cap, side="right")  # first i with P[i] > P[a] + cap
-    carry = np.zeros(m + 1, dtype=np.int64)
-    closed = np.zeros(m + 1, dtype=np.int64)
-    for a in range(m - 1, -1, -1):
-        i = nxt[a]
-        if i > m:
-            carry[a] = prefix[m] - prefix[a]
-            closed[a] = 0
-        else:
-            carry[a] = carry[i]
-            closed[a] = closed[i] + 1
-    return prefix, nxt, carry, closed
+    closing = np.searchsorted(prefix, prefix + cap, side="right")  # first i with P[i] > P[a] + cap
+    start = np.where(closing <= m, closing, np.arange(m + 1))
+    closed = (closing <= m).astype(np.int64)
+    # From file start to file start, twice as far each time.
+    while True:
+        further = closed[start]
+        if not further.any():
+            return prefix, prefix[m] - prefix[start], closed
+        closed, start = closed + further, start[start]
+
+
+def _as_pieces(g: str, b: int, lo, hi, linear, closed, carry, total) -> pd.DataFrame:
+    """Carry-in ranges in rising order; neighbours with one fixed outcome become one."""
+    order = np.argsort(hi, kind="stable")
+    lo, hi, linear, closed, carry, total = (np.asarray(x)[order] for x in (lo, hi, linear, closed, carry, total))
+    new = np.ones(len(hi), bool)
+    new[1:] = linear[1:] | linear[:-1] | (closed[1:] != closed[:-1]) | (carry[1:] != carry[:-1])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(hi)) - 1
+    return pd.DataFrame({"_g": g, "_b": b, "c_lo": lo[first], "c_hi": hi[last], "linear": linear[first],
+                         "closed": closed[first], "carry": carry[first], "total": total[first]})
 
 
 def _bucket_pieces(pdf: pd.DataFrame, cap: int, order: list[str], size_col: str) -> pd.DataFrame:
     """A bucket's effect as a function of the bytes already open when it starts."""
     pdf = pdf.sort_values(order, kind="mergesort", na_position="first")
-    sizes = pdf[size_col].to_numpy(dtype=np.int64)
-    prefix, _, carry, closed = _greedy_tables(sizes, cap)
-    m = len(sizes)
-    total = int(prefix[m])
-    g = str(pdf["_g"].iloc[0])
-    b = int(pdf["_b"].iloc[0])
-    rows = []
+    prefix, carry, closed = _greedy_tables(pdf[size_col].to_numpy(dtype=np.int64), cap)
+    total = int(prefix[-1])
+    # The carried file closes at the first i with P[i] > cap - c, i.e. c in (cap - P[i], cap - P[i-1]].
+    i = np.arange(1, min(int(np.searchsorted(prefix, cap, side="right")), len(prefix) - 1) + 1)
+    lo, hi = np.maximum(cap - prefix[i], -1), cap - prefix[i - 1]
+    linear = np.zeros(len(i), bool)
+    done, left = closed[i] + 1, carry[i]
     if total <= cap:
-        # no record closes the carried file: c in [0, cap - total]
-        rows.append((g, b, -1, cap - total, True, 0, 0, total))
-    # carried file closes at the first i with P[i] > cap - c, i.e. c in (cap - P[i], cap - P[i-1]]
-    upto = int(np.searchsorted(prefix, cap, side="right"))  # first i with P[i] > cap
-    last = None
-    for i in range(1, min(upto, m) + 1):
-        lo = max(cap - int(prefix[i]), -1)
-        hi = cap - int(prefix[i - 1])
-        outcome = (int(closed[i]) + 1, int(carry[i]))
-        if last is not None and last[5] == outcome[0] and last[6] == outcome[1] and last[2] == hi:
-            last = (g, b, lo, last[3], False, outcome[0], outcome[1], total)
-            rows[-1] = last
-        else:
-            last = (g, b, lo, hi, False, outcome[0], outcome[1], total)
-            rows.append(last)
-    return pd.DataFrame(rows, columns=[f.name for f in _PIECE_SCHEMA.fields])
-
-
-def _chain(pieces: pd.DataFrame, start_ids: dict[str, int]) -> pd.DataFrame:
-    """Walk buckets in order, per group, from an empty first file."""
-    out = []
-    for g, gp in pieces.groupby("_g", sort=False):
-        c = 0
-        open_id = int(start_ids.get(g, 1)) if isinstance(start_ids, dict) else int(start_ids)
-        for b, bp in gp.sort_values("_b").groupby("_b", sort=True):
-            out.append((g, int(b), c, open_id))
-            hit = None
-            for row in bp.itertuples(index=False):
-                if row.linear and 0 <= c <= row.c_hi:
-                    hit = row
-                    break
-                if (not row.linear) and row.c_lo < c <= row.c_hi:
-                    hit = row
-                    break
-            if hit is None:
-                raise RuntimeError(f"no greedy piece covers carry {c} in bucket {b}")
-            if hit.linear:
-                c = c + int(hit.total)
-            else:
-                open_id += int(hit.closed)
-                c = int(hit.carry)
+        # No record closes the carried file: c in [0, cap - total].
+        lo, hi, linear = np.append(lo, -1), np.append(hi, cap - total), np.append(linear, True)
+        done, left = np.append(done, 0), np.append(left, 0)
+    return _as_pieces(str(pdf["_g"].iloc[0]), int(pdf["_b"].iloc[0]), lo, hi, linear, done, left, np.full(len(lo), total))
+
+
+def _after(pieces: pd.DataFrame, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Files closed, and bytes open, after buckets with these pieces are entered with ``c`` bytes open."""
+    hit = pieces.iloc[np.searchsorted(pieces["c_hi"].to_numpy(), c, side="left")]
+    linear = hit["linear"].to_numpy()
+    return np.where(linear, 0, hit["closed"]), np.where(linear, c + hit["total"].to_numpy(), hit["carry"])
+
+
+def _composed(first: pd.DataFrame, then: pd.DataFrame) -> pd.DataFrame:
+    """The pieces of two neighbouring stretches of buckets taken as one."""
+    fixed = first[~first["linear"]]
+    closed, carry = _after(then, fixed["carry"].to_numpy())
+    parts = [fixed.assign(closed=fixed["closed"].to_numpy() + closed, carry=carry)]
+    for whole in first[first["linear"]].itertuples(index=False):
+        # Carry-ins that close no file in the first stretch meet the second one larger by its bytes.
+        moved = then.assign(c_lo=np.maximum(then["c_lo"] - whole.total, -1), c_hi=then["c_hi"] - whole.total,
+                            total=then["total"] + whole.total)
+        parts.append(moved[moved["c_hi"] >= 0])
+    every = pd.concat(parts)
+    return _as_pieces(first["_g"].iloc[0], 0, *[every[c] for c in ("c_lo", "c_hi", "linear", "closed", "carry", "total")])
+
+
+def _by_bucket(pdf: pd.DataFrame) -> list[tuple[int, pd.DataFrame]]:
+    return [(int(b), part.sort_values("c_hi")) for b, part in pdf.groupby("_b", sort=True)]
+
+
+def _join_up(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Pieces of up to SUMMARY_FANIN neighbouring stretches as those of one."""
+    buckets = _by_bucket(pdf)
+    return reduce(_composed, (part for _, part in buckets)).assign(_b=buckets[0][0] // SUMMARY_FANIN)
+
+
+def _hand_down(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The bytes open, and the open file's id, at the start of each of some neighbouring stretches, from those of the first."""
+    c, open_id, out = int(pdf["_carry_in"].iloc[0]), int(pdf["_open_id"].iloc[0]), []
+    for b, part in _by_bucket(pdf):
+        out.append((pdf["_g"].iloc[0], b, c, open_id))
+        closed, carry = _after(part, np.array([c]))
+        c, open_id = int(carry[0]), open_id + int(closed[0])
     return pd.DataFrame(out, columns=["_g", "_b", "_carry_in", "_open_id"])
 
 
+def _bucket_starts(pieces: DataFrame, starts: DataFrame, num_buckets: int) -> DataFrame:
+    """Rows _g, _b, _carry_in, _open_id: how each bucket begins, from the buckets' pieces and each group's first file id.
+
+    Neighbouring buckets are joined up level by level until few are left; then
+    each level's starts are handed down to the one below. All of it happens in
+    Spark tasks that hold SUMMARY_FANIN stretches' pieces at most.
+    """
+    above = F.floor(F.col("_b") / SUMMARY_FANIN).cast("int").alias("_above")
+    levels = [pieces]
+    while num_buckets > SUMMARY_FANIN:
+        levels.append(levels[-1].groupBy("_g", above).applyInPandas(
+            lambda pdf: _join_up(pdf), schema=_PIECE_SCHEMA).checkpoint(eager=True))
+        num_buckets = -(-num_buckets // SUMMARY_FANIN)
+    begun = starts.select("_g", F.lit(0).alias("_above"), F.lit(0).cast("long").alias("_carry_in"),
+                          F.col("start_id").cast("long").alias("_open_id"))
+    for level in reversed(levels):
+        below = level.withColumn("_above", above).join(begun, ["_g", "_above"]).groupBy("_g", "_above").applyInPandas(
+            lambda pdf: _hand_down(pdf), schema="_g string, _b int, _carry_in long, _open_id long").checkpoint(eager=True)
+        begun = below.select("_g", F.col("_b").alias("_above"), "_carry_in", "_open_id")
+    return below
+
+
 def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size_col: str = "n_bytes",
                    group_col: str | None = None, start_ids: DataFrame | int = 1,
                    num_buckets: int | None = None, file_col: str = "file_id") -> DataFrame:
@@ -307,7 +343,7 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
 
     The walk is sequential by nature, so it is split into range buckets: each
     bucket is summarised as a function of the bytes already open when it starts
-    (a short table of carry-in ranges), the driver chains those summaries, and
+    (a table of carry-in ranges), these functions are composed in Spark, and
     each bucket is then cut independently from its known carry-in.
     """
     spark = records.sparkSession
@@ -328,14 +364,14 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
 
     pieces = slim.groupBy("_g", "_b").applyInPandas(
         lambda pdf: _bucket_pieces(pdf, cap, order, size_col), schema=_PIECE_SCHEMA
-    )
-    piece_rows = pieces.toPandas()
+    ).checkpoint(eager=True)
+    groups = pieces.select("_g").distinct()
     if isinstance(start_ids, DataFrame):
-        starts = {str(r[0]): int(r[1]) for r in start_ids.select(F.col(group_col).cast("string"), "start_id").collect()}
+        given = start_ids.select(F.col(group_col).cast("string").alias("_g"), "start_id")
+        starts = groups.join(given, "_g", "left").select("_g", F.coalesce("start_id", F.lit(1)).alias("start_id"))
     else:
-        starts = {g: int(start_ids) for g in piece_rows["_g"].unique()}
-    chain = _chain(piece_rows, starts)
-    chain_df = spark.createDataFrame(chain, "_g string, _b int, _carry_in long, _open_id long")
+        starts = groups.withColumn("start_id", F.lit(int(start_ids)))
+    chain_df = _bucket_starts(pieces, starts, nb)
 
     cols = list(records.columns)
     in_schema = keyed.join(chain_df, ["_g", "_b"]).schema
@@ -346,17 +382,19 @@ def roll_by_greedy(records: DataFrame, order_cols: Sequence[str], cap: int, size
         sizes = pdf[size_col].to_numpy(dtype=np.int64)
         c = int(pdf["_carry_in"].iloc[0])
         fid = int(pdf["_open_id"].iloc[0])
+        ends = np.cumsum(sizes)
         ids = np.empty(len(sizes), dtype=np.int64)
-        for k, s in enumerate(sizes):
-            c += int(s)
-            ids[k] = fid
-            if c > cap:
-                fid += 1
-                c = 0
+        at, before = 0, -c
+        while at < len(sizes):
+            # Up to and with the first record that takes the file past its cap.
+            stop = int(np.searchsorted(ends, before + cap, side="right")) + 1
+            ids[at:stop] = fid
+            at, fid = stop, fid + 1
+            before = int(ends[min(stop, len(ends)) - 1])
         pdf[file_col] = ids
         return pdf
 
-    joined = join_small(keyed, chain_df, ["_g", "_b"], rows=len(chain))
+    joined = join_small(keyed, chain_df, ["_g", "_b"], rows=chain_df.count())
     return joined.groupBy("_g", "_b").applyInPandas(cut, schema=out_schema).select(*cols, file_col)
 
 

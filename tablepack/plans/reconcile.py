@@ -45,23 +45,75 @@ def reconcile_export(spark: SparkSession, job: ExportJob, result: PackageResult,
     return spark.createDataFrame([row + (ok,)], RESULT_SCHEMA)
 
 
+def _newest_files(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The newest package of each period, its DATA files with what their VALs state, and these files' paths.
+
+    Packages have a column ``run``, which with ``dir`` leads to their files.
+    """
+    newest = newest_packages(listing, complete=False).withColumn(
+        "run", F.concat_ws(".", "interface", "created", "period", "retry"))
+    files = package_files(listing).withColumn("run", run_of(F.col("stem"))).join(newest.select("dir", "run"), ["dir", "run"])
+    found = files.where("kind <> 'CHECK'").groupBy("dir", "run", "stem").agg(
+        *[F.max(F.when(F.col("kind") == kind, F.col(c))).alias(name)
+          for kind, c, name in (("DATA", "path", "path"), ("DATA", "file_name", "file_name"), ("VAL", "content", "val"))])
+    rows = [tuple(r) for r in found.where("path IS NOT NULL").select("dir", "run", "file_name", "val", "path").collect()]
+    table = spark.createDataFrame(rows, "dir string, run string, file_name string, val string, path string")
+    return newest, table, [r[-1] for r in rows]
+
+
 def newest_read_back(spark: SparkSession, listing: DataFrame) -> DataFrame:
     """What the newest package of each period holds on disk: interface, period, retry, n_rows, n_bytes, complete.
 
     ``listing`` describes files that can be read at their paths. Rows are the
     lines of the DATA files and bytes their decompressed size.
     """
-    key = ["dir", "run"]
-    newest = newest_packages(listing, complete=False).withColumn(
-        "run", F.concat_ws(".", "interface", "created", "period", "retry"))
-    files = package_files(listing).where("kind = 'DATA'").withColumn("run", run_of(F.col("stem"))).join(
-        newest.select(*key), key).select(*key, "path", "file_name").collect()
-    lines = data_lines(spark, [f["path"] for f in files]).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("n_bytes").alias("bytes"))
-    names = spark.createDataFrame([(f["dir"], f["run"], f["file_name"]) for f in files],
-                                  "dir string, run string, file_name string")
-    totals = names.join(lines, "file_name").groupBy(*key).agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
-    return newest.join(totals, key, "left").select(
+    newest, files, paths = _newest_files(spark, listing)
+    lines = data_lines(spark, paths).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.sum("n_bytes").alias("bytes"))
+    totals = files.join(lines, "file_name").groupBy("dir", "run").agg(
+        F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+    return newest.join(totals, ["dir", "run"], "left").select(
         "interface", "period", F.col("retry").cast("int").alias("retry"),
         F.coalesce("rows", F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("n_bytes"), "complete")
+
+
+def content_sums(record: str) -> list:
+    """Aggregates that tell which records a group holds and how often each, whatever their order.
+
+    Their number and two sums of 64-bit hashes. Sums add up over tasks and
+    files, and unlike an exclusive or they notice records that come twice.
+    """
+    hashes = [F.xxhash64(record), F.xxhash64(F.lit("second"), record)]
+    return [F.count(F.lit(1)).alias("n"), *[F.sum(h.cast("decimal(38,0)")).alias(f"h{i}") for i, h in enumerate(hashes)]]
+
+
+def reconcile_contents(spark: SparkSession, expected: DataFrame, listing: DataFrame, store: AuditStore) -> DataFrame:
+    """Whether each period's newest package holds exactly the expected records, byte by byte.
+
+    ``expected`` has one row per record: ``period`` and ``body``, the encoded
+    record, as from ``record_frame``. ``listing`` holds the packages of one
+    interface. One row per period of either side: interface_name (NULL without a
+    package), period, retry, source_rows, written_rows, val_ok (every DATA file
+    has the rows and bytes its VAL states) and content_ok. The rows are also
+    appended to the store's content_log, pass or fail.
+    """
+    newest, files, paths = _newest_files(spark, listing)
+    per_file = data_lines(spark, paths, skip_corrupt=True).withColumn("body", F.col("value").cast("binary")).groupBy(
+        "file_name").agg(*content_sums("body"), F.sum("n_bytes").alias("bytes"))
+    stated = F.concat_ws("\t", "file_name", F.coalesce("bytes", F.lit(0)), F.coalesce("n", F.lit(0)))
+    agrees = F.coalesce(F.col("val") == F.concat(stated, F.lit("\r\n")), F.lit(False))
+    packages = files.join(per_file, "file_name", "left").groupBy("dir", "run").agg(
+        F.bool_and(agrees).alias("val_ok"), *[F.sum(c).alias(f"w_{c}") for c in ("n", "h0", "h1")])
+    written = newest.join(packages, ["dir", "run"], "left")
+    source = expected.groupBy("period").agg(*content_sums("body"))
+    same = [F.coalesce(F.col(c), F.lit(0)) == F.coalesce(F.col(f"w_{c}"), F.lit(0)) for c in ("n", "h0", "h1")]
+    result = source.join(written, "period", "full").select(
+        F.col("interface").alias("interface_name"), "period", F.col("retry").cast("int").alias("retry"),
+        F.coalesce("n", F.lit(0)).alias("source_rows"), F.coalesce("w_n", F.lit(0)).alias("written_rows"),
+        F.coalesce("val_ok", F.lit(False)).alias("val_ok"),
+        (F.col("interface").isNotNull() & same[0] & same[1] & same[2]).alias("content_ok"))
+    # One row for each period: worked out once, logged, and returned.
+    rows = [tuple(r) for r in result.collect()]
+    checked = spark.createDataFrame(rows, result.schema)
+    store.append("content_log", checked)
+    return checked

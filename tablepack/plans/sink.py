@@ -118,8 +118,8 @@ def is_package_file(name: str) -> bool:
 
 
 def record_frame(payload: DataFrame, on_delimiter: str = "fail", null_text: str = "null",
-                 charset: str = "GBK", sep: str = "\t") -> DataFrame:
-    """``body`` (encoded record without CR LF) and ``n_bytes`` (with CR LF)."""
+                 charset: str = "GBK", sep: str = "\t", period_col: str | None = None) -> DataFrame:
+    """``body`` (encoded record without CR LF) and ``n_bytes`` (with CR LF), and ``period`` from a column, if named."""
     enable_java_charsets(payload.sparkSession)
     payload = drop_meta_columns(payload)
     check_supported(payload)
@@ -127,7 +127,8 @@ def record_frame(payload: DataFrame, on_delimiter: str = "fail", null_text: str
     positional = payload.toDF(*[f"_f{i}" for i in range(len(fields))])
     texts = [field_text(F.col(f"_f{i}"), fields[i].dataType, null_text) for i in range(len(fields))]
     body = encoded_body(delimited_line(texts, sep, on_delimiter, text_flags(payload.schema)), charset)
-    return positional.select(body.alias("body")).withColumn(
+    period = [F.col(f"_f{payload.columns.index(period_col)}").cast("string").alias("period")] if period_col else []
+    return positional.select(*period, body.alias("body")).withColumn(
         "n_bytes", (F.octet_length("body") + F.lit(2)).cast("bigint")
     )
 

@@ -7,7 +7,7 @@ import re
 import threading
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,3 +85,39 @@ def try_payload_query(spark: SparkSession, template: str, period: str) -> DataFr
             return payload_query(spark, template, period)
         except AnalysisException:
             return None
+
+
+def _items(scala_seq) -> list:
+    return [scala_seq.apply(i) for i in range(scala_seq.size())]
+
+
+def tables_read(spark: SparkSession, sql: str) -> set[str] | None:
+    """Names of all tables that a query reads, wherever they stand, in lower case; None where it is no valid SQL.
+
+    The names come from Spark's own parser: joins, subqueries, set operations
+    and definitions by WITH are all followed. A name that WITH defines is no
+    table where that definition holds.
+    """
+    with expected_analysis_errors():
+        try:
+            plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+        except ParseException:
+            return None
+    found: set[str] = set()
+    todo = [(plan, frozenset())]
+    while todo:
+        node, defined = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "UnresolvedRelation":
+            name = ".".join(_items(node.multipartIdentifier())).lower()
+            if name not in defined:
+                found.add(name)
+        if kind == "UnresolvedWith":
+            # A definition sees those before it, and what it covers itself.
+            for relation in _items(node.cteRelations()):
+                todo.append((relation._2(), defined))
+                defined |= {relation._1().lower()}
+            todo.append((node.child(), defined))
+        else:
+            todo += [(child, defined) for child in _items(node.children()) + _items(node.innerChildren())]
+    return found

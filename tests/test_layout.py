@@ -138,3 +138,13 @@ def test_greedy_with_a_hot_key_matches_brute_force(spark):
     ordered = sorted(rows)
     want = sorted(zip([r[0] for r in ordered], [r[1] for r in ordered], greedy_ids([r[1] for r in ordered], 25)))
     assert sorted((r.k, r.n_bytes, r.file_id) for r in got.collect()) == want
+
+
+@pytest.mark.parametrize("cap", [0, 30, 400, 5000])
+def test_greedy_summaries_over_many_levels(spark, monkeypatch, cap):
+    """Buckets joined up two by two, with files smaller and larger than a bucket; equal sizes never fall into step."""
+    monkeypatch.setattr(layout, "SUMMARY_FANIN", 2)
+    rng = random.Random(cap)
+    sizes = [rng.choice([7, 7, 7, 11, 90]) for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(sizes)), "seq int, n_bytes long")
+    assert _ids(layout.roll_by_greedy(df, ["seq"], cap, num_buckets=23)) == greedy_ids(sizes, cap)

@@ -1,4 +1,4 @@
-"""Loading received packages: order, repeats, damage and late CHECK files."""
+"""Loading received packages, and checking contents: order, repeats, damage and late CHECK files."""
 
 from __future__ import annotations
 
@@ -7,11 +7,16 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablepack.operators.outbox import list_outbox
 from tablepack.plans.load import ReceivedTable
-from tablepack.plans.sink import write_package
+from tablepack.plans.reconcile import reconcile_contents
+from tablepack.plans.sink import record_frame, write_package
+from tablepack.plans.store import AuditStore
+from tablepack.sources.fs import HadoopFS
+from tablepack.sources.payload import tables_read
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 
@@ -21,6 +26,13 @@ def package(spark, landing, period, retry, rows, cap=1 << 30):
                          mode="append", cap=cap)
 
 
+def rewrite(spark, path, change):
+    """Change a DATA file through the file system, which keeps its own check sums right."""
+    fs = HadoopFS(spark)
+    body = gzip.compress(change(gzip.decompress(fs.read_bytes(path))))
+    fs.write_text(path, body.decode("latin-1"), overwrite=True, encoding="latin-1")
+
+
 def held(table) -> Counter:
     return Counter(tuple(r) for r in table.rows().collect())
 
@@ -76,10 +88,7 @@ def test_changed_bytes_fail_the_sidecar(spark, scratch):
     landing = os.path.join(scratch, "landing")
     result = package(spark, landing, "20250101", 0, [(i, "x" * 50) for i in range(40)], cap=500)
     assert len(result.files) > 2
-    data = os.path.join(landing, result.files[1].data_name)
-    text = gzip.open(data).read().replace(b"\r\n", b"y\r\n", 1)
-    with gzip.open(data, "wb") as f:
-        f.write(text)
+    rewrite(spark, result.data_paths[1], lambda text: text.replace(b"\r\n", b"y\r\n", 1))
     table = ReceivedTable(spark, os.path.join(scratch, "table"), "T", SCHEMA)
     assert [r.status for r in table.load(list_outbox(spark, landing)).collect()] == ["damaged"]
     assert table.rows().count() == 0
@@ -88,3 +97,40 @@ def test_changed_bytes_fail_the_sidecar(spark, scratch):
 def test_own_columns_cannot_be_added_twice(spark, scratch):
     with pytest.raises(ValueError, match="retry"):
         ReceivedTable(spark, scratch, "T", T.StructType([T.StructField("Retry", T.LongType())]))
+
+
+def test_contents_are_compared_record_by_record(spark, scratch):
+    """Per period: intact in several files; a changed digit; one record lost and another doubled; no package; no source."""
+    outbox = os.path.join(scratch, "outbox")
+    rows = {day: [(i, f"n{i}") for i in range(30)] + [(1, "n1")] for day in ("1", "2", "3", "4")}
+    made = {day: package(spark, outbox, day, 0, rows[day], cap=90) for day in ("1", "2", "3")}
+    package(spark, outbox, "5", 0, [(1, "x")])
+    rewrite(spark, made["2"].data_paths[0], lambda text: text.replace(text[:1], b"7" if text[:1] != b"7" else b"8", 1))
+
+    def doubled(text: bytes) -> bytes:
+        first, second, *rest = text.split(b"\r\n")
+        return b"\r\n".join([first, first if len(first) == len(second) else second, *rest])
+
+    target = next(p for p in made["3"].data_paths if len({len(r) for r in gzip.decompress(
+        HadoopFS(spark).read_bytes(p)).split(b"\r\n")[:2]}) == 1)
+    rewrite(spark, target, doubled)
+    expected = spark.createDataFrame([(d, *r) for d, some in rows.items() for r in some], "day string, id long, name string")
+    bodies = record_frame(expected, period_col="day").select(
+        "period", F.substring("body", F.lit(3), F.length("body")).alias("body"))  # without the day and its TAB
+    store = AuditStore(spark, os.path.join(scratch, "audit"))
+    got = {r.period: (r.source_rows, r.written_rows, r.val_ok, r.content_ok)
+           for r in reconcile_contents(spark, bodies, list_outbox(spark, outbox), store).collect()}
+    assert got == {"1": (31, 31, True, True), "2": (31, 31, True, False), "3": (31, 31, True, False),
+                   "4": (31, 0, False, False), "5": (0, 1, True, False)}
+    assert store.table("content_log").count() == 5
+
+
+@pytest.mark.parametrize(("sql", "tables"), [
+    ("SELECT * FROM User_Day u JOIN `db_dim`.Area_Dim a ON u.x = a.x WHERE y IN (SELECT y FROM c)", {"user_day", "db_dim.area_dim", "c"}),
+    ("WITH t AS (SELECT * FROM a), u AS (SELECT * FROM t JOIN b) SELECT (SELECT max(x) FROM d) FROM u, T UNION SELECT * FROM e",
+     {"a", "b", "d", "e"}),
+    ("WITH a AS (SELECT * FROM a) SELECT * FROM a", {"a"}),
+    ("SELECT 'x FROM hidden' -- FROM other\n FROM a WHERE EXISTS (WITH q AS (SELECT 1) SELECT * FROM q, r)", {"a", "r"}),
+    ("SELECT * FROM a WHERE day = :period", {"a"}), ("SELECT 1", set()), ("SELECT * FROM", None)])
+def test_tables_that_a_query_reads(spark, sql, tables):
+    assert tables_read(spark, sql) == tables
