@@ -27,7 +27,7 @@ from tablepack.llm.common import bound_batches, in_slices, share
 
 CHUNK_CHARS = 32_768
 # Distinct words whose pieces a task keeps at hand.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 # No piece goes on from another character to a space, so the best cut of a text is that of its words.
 _UNIT = r" *[^ {0}]+| +{1}"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -257,6 +257,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     that comes twice is encoded twice. ``model_file`` is read once
     and sent to the tasks.
     """
+    bound_batches(docs.sparkSession)
     with open(model_file, "rb") as file:
         model = file.read()
     vocabulary = share(docs.sparkSession, model, Vocabulary)
