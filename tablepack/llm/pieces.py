@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from tablepack.llm.common import bound_batches, in_slices, share
 
 CHUNK_CHARS = 32_768
+# Characters that a task cuts into pieces at a time.
+SLICE_CHARS = 500_000
 # Distinct words whose pieces a task keeps at hand.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 # No piece goes on from another character to a space, so the best cut of a text is that of its words.
 _UNIT = r" *[^ {0}]+| +{1}"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -286,7 +288,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
         known = vocabulary()
         for batch in batches:
             enter, leave = (batch.column(c).to_numpy() for c in ("enter", "leave"))
-            for first, part in in_slices(batch.column("text").to_pylist()):
+            for first, part in in_slices(batch.column("text").to_pylist(), SLICE_CHARS):
                 reach = enter[first:first + len(part)] + leave[first:first + len(part)]
                 words = known.units(["" if r else t[:chunk_chars] for t, r in zip(part, reach, strict=True)])
                 for i in np.flatnonzero(reach):
