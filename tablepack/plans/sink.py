@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -205,10 +206,33 @@ def write_package(payload: DataFrame, directory: str, interface: str, period: st
                          created, mode, cap, codec, write_tasks)
 
 
+def write_in_order(payload: DataFrame, key: Sequence[str], directory: str, interface: str, period: str, retry,
+                   least_files: int = 16, on_delimiter: str = "fail", charset: str = "GBK", null_text: str = "null",
+                   **options) -> PackageResult:
+    """Write ``payload`` as DATA files of nearly equal size, in the order of the ``key`` columns.
+
+    No record has a lower key than any record of an earlier file, and records
+    are in order within a file. There are as few files as ``cap`` allows, but
+    at least ``least_files``; fewer only where single records are larger than
+    an even share. Records with equal keys, however many, may go to several
+    neighbouring files. File sizes differ by less than two records and one
+    byte a file. Other options are those of :func:`write_records`.
+    """
+    # The row number deals out a key that holds many rows; it ends the order, so it never mixes keys.
+    order = [*map(F.col, key), F.monotonically_increasing_id()]
+    dealt = payload.repartitionByRange(staging_tasks(payload.sparkSession), *order).sortWithinPartitions(*key)
+    return write_records(record_frame(dealt, on_delimiter, null_text, charset), directory, interface, period, retry,
+                         even_files=least_files, **options)
+
+
 def write_records(records: DataFrame, directory: str, interface: str, period: str, retry, created: str | None = None,
                   mode: str = "errorifexists", cap: int = GIB, codec: str = "gzip",
-                  write_tasks: int | None = None) -> PackageResult:
-    """:func:`write_package` for records that are encoded already: ``body`` and ``n_bytes`` as in :func:`record_frame`."""
+                  write_tasks: int | None = None, even_files: int | None = None) -> PackageResult:
+    """:func:`write_package` for records that are encoded already: ``body`` and ``n_bytes`` as in :func:`record_frame`.
+
+    With ``even_files``, all DATA files get nearly the same size and keep the
+    order of ``records``: at least so many files, more where ``cap`` asks for it.
+    """
     spark = records.sparkSession
     interface = _require(interface, "table")
     period = _require(period, "date")
@@ -239,7 +263,7 @@ def write_records(records: DataFrame, directory: str, interface: str, period: st
     staging = f"{directory}/_staging-{uuid.uuid4().hex}"
     try:
         mat = _materialize(spark, records, f"{staging}/records")
-        files, staged_rows = _stage_files(spark, mat, run, staging, cap, codec, write_tasks)
+        files, staged_rows = _stage_files(spark, mat, run, staging, cap, codec, write_tasks, even_files)
         _publish(fs, directory, staging, run, files, existing, save_mode, codec)
     finally:
         if fs.exists(staging):
@@ -248,7 +272,8 @@ def write_records(records: DataFrame, directory: str, interface: str, period: st
 
 
 def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str, cap: int,
-                 codec: str, write_tasks: int | None = None) -> tuple[list[ManifestEntry], int]:
+                 codec: str, write_tasks: int | None = None,
+                 even_files: int | None = None) -> tuple[list[ManifestEntry], int]:
     """Write DATA and VAL files under ``staging``; returns them and the number of staged records."""
     stats = mat.groupBy("_part").agg(
         F.sum("n_bytes").alias("b"), F.count(F.lit(1)).alias("r"), F.max("n_bytes").alias("m")
@@ -267,6 +292,8 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
     for r in stats:
         rows.append((int(r["_part"]), acc, int(r["b"])))
         acc += int(r["b"])
+    if even_files:
+        cap = -(-acc // max(even_files, -(-acc // cap)))
     starts = spark.createDataFrame(rows, "_part long, _start long, _bytes long")
     oversized = max(int(r["m"]) for r in stats) >= cap
 
@@ -297,9 +324,10 @@ def _stage_files(spark: SparkSession, mat: DataFrame, run: RunName, staging: str
     )
 
     planned = _file_ids(mat, starts, cap, oversized, skip_starts, len(rows))
-    values = planned.select("file_id", F.col("body").cast("string").alias("value"))
-    by_file = values.repartition(write_tasks, "file_id") if write_tasks else values.repartition("file_id")
-    (by_file.write.partitionBy("file_id")
+    by_file = planned.repartition(write_tasks, "file_id") if write_tasks else planned.repartition("file_id")
+    if even_files:
+        by_file = by_file.sortWithinPartitions("file_id", "_pos")
+    (by_file.select("file_id", F.col("body").cast("string").alias("value")).write.partitionBy("file_id")
      .option("compression", codec).option("lineSep", "\r\n").option("maxRecordsPerFile", 0)
      .text(data_dir))
     _stage_vals(spark, entries, val_dir)
