@@ -1,4 +1,4 @@
-"""Exports of whole tables: files of equal size in key order, and how fast the writer is."""
+"""Exports of whole tables: in files of equal size, change by change, with repaired rows, and how fast the writer is."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablepack.estate.exports import package_files_read_back
+from tablepack.estate.exports import created_for, package_files_read_back
 from tablepack.estate.layout import usage_record_columns
+from tablepack.estate.quality import USER_EXPORT_COLUMNS
 from tablepack.functions.render import drop_meta_columns, is_accepted
+from tablepack.plans.changes import export_changes, period_changes
+from tablepack.plans.quarantine import Quarantine
 from tablepack.plans.sink import record_frame, staging_tasks, write_in_order, write_package
 from tablepack.session import new_work_dir
 from tablepack.sources.package import data_file_counts, package_scan
@@ -59,3 +63,37 @@ def export_throughput(spark: SparkSession, root: str, tables: tuple[str, ...] =
             F.sum("n_rows"), F.sum("n_bytes")).first()
         rows.append((name, n_rows, n_bytes, export_s, plain_s, n_rows / export_s, n_bytes / 1e6 / export_s, export_s / plain_s))
     return spark.createDataFrame(rows, THROUGHPUT_SCHEMA)
+
+
+CUSTOMER_COLUMNS = ("user_id", "acc_nbr", "cust_name", "area_code", "product_name", "user_status")
+
+
+def export_daily_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers added, changed or removed since the day before, one package a day, read back from disk."""
+    users = read_table(spark, root, "user_day")
+    work = new_work_dir(spark, "daily-changes")
+    period_changes(users, "stat_date", "user_id", ["_hoodie_commit_time", "_hoodie_commit_seqno"], CUSTOMER_COLUMNS) \
+        .hint("rebalance", "period").write.partitionBy("period").parquet(f"{work}/changes")
+    changes = spark.read.schema("key long, change string, body binary, period string").parquet(f"{work}/changes")
+    periods = sorted(r[0] for r in users.select("stat_date").distinct().collect())
+    results = export_changes(changes, periods, f"{work}/outbox", "T", created_for)
+    schema = T.StructType([T.StructField("change", T.StringType()), *users.select(*CUSTOMER_COLUMNS).schema.fields])
+    # File names are {interface}.{created}.{period}. ...
+    return package_scan(spark, [path for r in results for path in r.data_paths], schema).select(
+        F.split_part("file_name", F.lit("."), F.lit(3)).alias("period"), "change", *CUSTOMER_COLUMNS)
+
+
+def export_quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's clean user rows exported at once, then days with quarantined rows again, whole and repaired."""
+    work = new_work_dir(spark, "replay")
+    quarantine = Quarantine(spark, f"{work}/quarantine", f"{work}/outbox", "T", created_for)
+    quarantine.export(read_table(spark, root, "user_day").select(*USER_EXPORT_COLUMNS), "stat_date")
+    quarantine.replay()
+    names = [e.name for e in quarantine.fs.list(quarantine.outbox) if ".DATA" in e.name]
+    part = [F.split_part("file_name", F.lit("."), F.lit(i)) for i in (3, 4)]
+    first, again = part[1] == "00", part[1] == "01"
+    sizes = data_file_counts(spark, quarantine.outbox, names).groupBy(part[0].alias("period")).agg(
+        F.sum(F.when(first, F.col("n_rows"))).alias("first_rows"), F.sum(F.when(again, F.col("n_rows"))).alias("n_rows"),
+        F.sum(F.when(again, F.col("n_bytes"))).alias("n_bytes"))
+    held = quarantine.rows().groupBy(F.col("_period").alias("period")).agg(F.count(F.lit(1)).alias("n_quarantined"))
+    return held.join(sizes, "period").select("period", "n_quarantined", "first_rows", "n_rows", "n_bytes")
