@@ -36,6 +36,8 @@ from tablepack.operators.joins import join_small
 COMMON_IN, COMMON_OF = 8, 4000
 # Most shingles of one part that are indexed together; larger parts are searched block against block.
 BLOCK_SHINGLES = 1_000_000
+# Shingles whose documents' signatures are sorted by one task.
+SORTED_SHINGLES = 4_000_000
 
 
 @lru_cache(maxsize=64)
@@ -212,12 +214,19 @@ def ngram_groups(docs: DataFrame, k: int = 5, similarity: tuple[int, int] = (4,
             yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "value": pd.array(values, "Int64"),
                                 "signatures": out})
 
-    # Documents with equal sets are one from here on, merged before the shuffle.
-    classes = staged(rows.mapInPandas(signatures, "doc_id long, value long, signatures array<long>")
-                     .where("value is not null and doc_id is not null").groupBy("value")
-                     .agg(F.min_by(F.struct("doc_id", "signatures"), "doc_id").alias("first"))
-                     .select("value", "first.*"), "signatures")
-    met = (classes.select("doc_id", F.explode("signatures").alias("signature"))
+    # Documents with equal sets are one from here on. Which ones are later copies is known from the small table of sets,
+    # so the signatures, together as large as the texts, are shuffled once and never stored.
+    known = sets.where("value is not null and doc_id is not null")
+    classes = staged(known.groupBy("value").agg(F.min("doc_id").alias("doc_id")), "classes")
+    later = staged(known.join(classes.withColumnRenamed("doc_id", "first"), "value").where("doc_id > first")
+                   .select("doc_id", "value").distinct(), "later")
+    # Enough parts to sort each one in memory; a document has fewer signatures than twice its shingles.
+    n_shingles = known.agg(F.sum("n_shingles")).first()[0] or 0
+    n_parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_shingles // SORTED_SHINGLES)
+    signed = rows.mapInPandas(signatures, "doc_id long, value long, signatures array<long>").where(
+        "value is not null and doc_id is not null")
+    met = (join_small(signed, later, ["doc_id", "value"], "left_anti")
+           .select("doc_id", F.explode("signatures").alias("signature")).repartition(n_parts, "signature")
            .withColumn("other", F.min("doc_id").over(Window.partitionBy("signature").orderBy("doc_id")))
            .where("other < doc_id").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
     parts = components(met).withColumnRenamed("id", "doc_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablepack.llm import impact_search, ngram_join, polytope_search
 from tablepack.llm.components import components
+from tablepack.session import shared_dir
 
 
 def shingles(text: str | None, k: int) -> set:
@@ -29,6 +31,10 @@ def groups(texts: dict[int, str | None], k: int, num: int, den: int) -> dict[int
     return root
 
 
+def stored_bytes(spark) -> int:
+    return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+
 @pytest.mark.parametrize(("k", "similarity"), [(3, (9, 10)), (5, (4, 5))])
 def test_groups_match_brute_force(spark, k, similarity, monkeypatch):
     """Chains of edited copies, a shared passage, odd texts; small blocks, so that parts are cut."""
@@ -52,6 +58,17 @@ def test_groups_match_brute_force(spark, k, similarity, monkeypatch):
     assert ngram_join.ngram_groups(docs.limit(0), k, similarity).count() == 0
 
 
+def test_groups_store_little(spark):
+    """What is kept on disk between the steps is far smaller than the texts."""
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(600)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts[:3]])), "doc_id long, text string").coalesce(2)
+    before = stored_bytes(spark)
+    got = {r.doc_id: r.component_id for r in ngram_join.ngram_groups(docs).collect()}
+    assert got == {i: i % 400 for i in range(403)}
+    assert stored_bytes(spark) - before < sum(map(len, texts)) / 10
+
+
 def test_components(spark):
     edges = [(1, 2), (2, 3), (9, 8), (8, 7), (7, 1), (20, 21), (5, 5)] + [(i, i + 1) for i in range(100, 140)]
     got = {r.id: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
