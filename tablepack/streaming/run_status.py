@@ -4,27 +4,19 @@ Run log rows stream in, in any order and batching, possibly twice. State per
 (interface_name, data_date) holds the distinct run uuids and the best run so
 far: the highest numeric retry, then the latest end time, then the greatest
 uuid. Every micro-batch upserts the pairs it changed into a status table, which
-therefore always equals the run that counts for each pair. The table is
-partitioned by interface, and each batch rewrites only the interfaces it
-touched.
+therefore always equals the run that counts for each pair. Each batch rewrites
+only the parts of the table whose interfaces it touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablepack.operators.audit import logged_time, retry_number
-from tablepack.session import ship_with_tasks
 from tablepack.streaming.upsert import upsert
 
-ship_with_tasks(__name__)
-
 STATUS_SCHEMA = T.StructType([
     T.StructField("interface_name", T.StringType()),
     T.StructField("data_date", T.StringType()),
@@ -35,65 +27,23 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("n_runs", T.LongType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("uuids", T.ArrayType(T.StringType())),
-    T.StructField("retry", T.IntegerType()),
-    T.StructField("end_us", T.LongType()),
-    T.StructField("uuid", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("data_row_count", T.LongType()),
-])
-
-
-def _rank(retry, end_us, uuid, status, rows):
-    """Sort key of a run; larger wins. NULL end times and values rank lowest."""
-    return (
-        retry,
-        (end_us is not None, end_us if end_us is not None else 0),
-        (uuid is not None, uuid or ""),
-        (status is not None, status or ""),
-        (rows is not None, rows if rows is not None else 0),
-    )
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    interface, period = key
-    uuids: set[str] = set()
-    best = None
-    if state.exists:
-        (old_uuids, retry, end_us, uuid, status, rows) = state.get
-        uuids = set(old_uuids)
-        best = (retry, end_us, uuid, status, rows)
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            uuids.add(r.uuid)
-            end = None if pd.isna(r.end_us) else int(r.end_us)
-            rows = None if pd.isna(r.data_row_count) else int(r.data_row_count)
-            cand = (int(r.retry), end, r.uuid, r.status, rows)
-            if best is None or _rank(*cand) > _rank(*best):
-                best = cand
-    state.update((sorted(uuids), best[0], best[1], best[2], best[3], best[4]))
-    yield pd.DataFrame(
-        [(interface, period, best[0], best[2], best[3], best[4], len(uuids))],
-        columns=[f.name for f in STATUS_SCHEMA.fields],
-    )
-
 
 def status_updates(run_log_stream: DataFrame) -> DataFrame:
     """A stream of changed status rows (update mode), one per touched pair."""
     runs = run_log_stream.select(
         "interface_name", "data_date", "uuid", "status", F.col("data_row_count").cast("bigint"),
-        retry_number(F.col("repeat_no")).alias("retry"),
-        F.unix_micros(logged_time(F.col("end_time")).cast("timestamp")).alias("end_us"),
+        retry_number(F.col("repeat_no")).alias("retry"), logged_time(F.col("end_time")).alias("end"),
     ).where(F.col("retry").isNotNull())
-    return runs.groupBy("interface_name", "data_date").applyInPandasWithState(
-        _update, STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    # Streams cannot count distinct values, but they can collect them.
+    best = F.max(F.struct("retry", "end", "uuid", "status", "data_row_count")).alias("best")
+    return runs.groupBy("interface_name", "data_date").agg(best, F.collect_set("uuid").alias("uuids")).select(
+        "interface_name", "data_date", F.col("best.retry").cast("int").alias("retry"), "best.uuid", "best.status",
+        "best.data_row_count", F.size("uuids").cast("bigint").alias("n_runs"))
 
 
 def upsert_status(spark: SparkSession, table_path: str, changed: DataFrame) -> None:
     """Replace the changed pairs in the status table, rewriting only the
-    interface partitions they belong to."""
+    parts that hold their interfaces."""
     upsert(spark, table_path, changed, ["interface_name", "data_date"], "interface_name", STATUS_SCHEMA)
 
 
