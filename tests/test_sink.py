@@ -227,3 +227,16 @@ def test_overwrite_clears_every_codec(spark, scratch):
     write_package(rows, scratch, "IF_C", "20240101", 0, codec="bzip2")
     write_package(rows, scratch, "IF_C", "20240101", 1, mode="overwrite")
     assert not [n for n in os.listdir(scratch) if n.endswith(".bz2")]
+
+
+def test_records_pass_straight_into_their_files(spark, scratch, monkeypatch):
+    """Writing in folders by file would make each task sort its records first, and hold a whole file in memory."""
+    from pyspark.sql import DataFrameWriter
+
+    def sorts(*columns):
+        raise AssertionError("records are sorted by file")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    result = write_package(spark.range(500).selectExpr("id"), f"{scratch}/p", "T", "20250101", 0, cap=400)
+    lines = spark.read.option("lineSep", "\r\n").text(result.data_paths)
+    assert len(result.files) > 3 and sorted(int(r.value) for r in lines.collect()) == list(range(500))
