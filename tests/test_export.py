@@ -161,3 +161,26 @@ def test_grouped_runs_keep_group_order():
     tasks = [("a", lambda i=i: order.append(("a", i)) or i) for i in range(5)] + [("b", lambda: "b")]
     assert ex.run_grouped(tasks, workers=3) == [0, 1, 2, 3, 4, "b"]
     assert [i for g, i in order if g == "a"] == [0, 1, 2, 3, 4]
+
+
+def batch(spark, scratch, payloads):
+    store = AuditStore(spark, f"{scratch}/audit")
+    jobs = [ex.ExportJob(i, f"T_{i}", sql, "append", f"/t{i}", 2, None, None) for i, sql in enumerate(payloads)]
+    runs = [(job, "20250101", "20250102", f"u{job.id}") for job in jobs]
+    book = ex.RetryBook(store, [(job.table_name, "20250101") for job in jobs])
+    return store, ex.export_jobs(spark, runs, store, book, f"{scratch}/out")
+
+
+def test_a_batch_shares_its_writes(spark, scratch, monkeypatch):
+    real, calls = sink._materialize, []
+    monkeypatch.setattr(sink, "_materialize", lambda *args: calls.append(1) or real(*args))
+    store, done = batch(spark, scratch, [f"SELECT id FROM range({n})" for n in (3, 0, 5)])
+    assert [(o.n_rows, o.retry, o.ok) for o in done] == [(3, 0, True), (0, 0, True), (5, 0, True)] and len(calls) == 1
+    assert store.appended("run_log").count() == store.appended("check_log").count() == store.appended("file_log").count() == 3
+
+
+def test_a_failing_payload_stops_no_other_of_its_batch(spark, scratch):
+    store, done = batch(spark, scratch, ["SELECT id FROM range(3)", "SELECT CAST(concat('x', id) AS INT) AS id FROM range(2)",
+                                         "SELECT id FROM missing_table", "SELECT id FROM range(4)"])
+    assert [o.n_rows for o in (done[0], done[3])] == [3, 4] and all(isinstance(o, Exception) for o in done[1:3])
+    assert store.appended("run_log").count() == 2
