@@ -13,6 +13,7 @@ sends whatever waits, for the end of a day or of the stream.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import uuid
 from collections import defaultdict
@@ -21,11 +22,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablepack.functions.names import CHECK_BATCH_FILE, CHECK_SUFFIX, REGION, folder_text, folder_text_col
+from tablepack.functions.names import CHECK_BATCH_FILE, CHECK_SUFFIX, REGION, RunName, folder_text, folder_text_col
 from tablepack.operators.layout import GIB
 from tablepack.operators.outbox import list_outbox, newest_packages, package_totals_from_sidecars
-from tablepack.plans.export import run_grouped
-from tablepack.plans.sink import write_package
+from tablepack.plans.sink import Target, record_frame, runs_by_period, write_packages as write_package
 from tablepack.sources.fs import HadoopFS
 
 LEDGER_SCHEMA = "batch long, folder string, period string, n_rows long"
@@ -34,7 +34,7 @@ LEDGER_SCHEMA = "batch long, folder string, period string, n_rows long"
 class PeriodExport:
     """Packages of one interface in ``outbox``, fed batch by batch; ``state`` keeps the rows and the ledger.
 
-    ``render`` turns stored rows into the payload to export. ``created`` gives
+    ``render`` turns stored rows into the payload to export, which keeps ``period_col``. ``created`` gives
     a period's creation date; by default packages carry the day they are
     written. Rows without a period are kept, but belong to no package. The
     outbox must keep each period's newest package, and have one writer.
@@ -42,10 +42,10 @@ class PeriodExport:
 
     def __init__(self, spark: SparkSession, state: str, outbox: str, interface: str, period_col: str,
                  render: Callable[[DataFrame], DataFrame] = lambda rows: rows, growth: float = 1.0, patience: int = 24,
-                 cap: int = GIB, created: Callable[[str], str] | None = None, workers: int = 8):
+                 cap: int = GIB, created: Callable[[str], str] | None = None):
         self.spark, self.state, self.outbox = spark, state.rstrip("/"), outbox.rstrip("/")
         self.interface, self.period_col, self.render = interface, period_col, render
-        self.growth, self.patience, self.cap, self.created, self.workers = growth, patience, cap, created, workers
+        self.growth, self.patience, self.cap, self.created = growth, patience, cap, created
         self._fs = HadoopFS(spark)
         self.kept: set[int] = set()
         # Of each period: batch, folder and rows of every batch that brought some.
@@ -111,19 +111,19 @@ class PeriodExport:
         return False
 
     def _send(self, periods: list[str]) -> None:
-        def sending(period: str):
-            def run():
-                folders = [f"{self.state}/{folder}/_period={folder_text(period)}" for _, folder, _ in self.arrivals[period]]
-                retry = self.sent[period][0] + 1 if period in self.sent else 0
-                # An unfinished package of this retry, left by a stop, is replaced.
-                result = write_package(
-                    self.render(self.spark.read.parquet(*folders)), self.outbox, self.interface, period, retry,
-                    created=self.created(period) if self.created else None, mode="append", cap=self.cap,
-                    on_delimiter="space")
-                self.sent[period] = (retry, result.n_rows)
-            return run
-
-        run_grouped([(p, sending(p)) for p in sorted(periods)], self.workers)
+        """Write the packages of ``periods`` together, from what is kept of each."""
+        if not periods:
+            return
+        periods = sorted(periods)
+        rows = self.spark.read.parquet(*[f"{self.state}/{folder}/_period={folder_text(p)}"
+                                         for p in periods for _, folder, _ in self.arrivals[p]])
+        records = record_frame(self.render(rows), "space", period_col=self.period_col)
+        today = _dt.date.today().strftime("%Y%m%d")
+        # An unfinished package of this retry, left by a stop, is replaced.
+        targets = [Target(self.outbox, RunName(self.interface, self.created(p) if self.created else today, p,
+                                               self.sent[p][0] + 1 if p in self.sent else 0)) for p in periods]
+        for p, result in zip(periods, write_package(runs_by_period(records, periods), targets, self.cap), strict=True):
+            self.sent[p] = (result.run.retry, result.n_rows)
 
 
 def start_period_export(stream: DataFrame, export: PeriodExport, checkpoint_path: str, trigger_once: bool = False):

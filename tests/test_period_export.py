@@ -65,3 +65,11 @@ def test_stops_lose_and_double_nothing(spark, scratch, monkeypatch):
     assert held(spark, outbox) == {"20250101": 8} and export.sent == {"20250101": (1, 8)}
     export.flush()
     assert export.sent == {"20250101": (1, 8)}
+
+
+def test_periods_are_sent_together(spark, scratch, monkeypatch):
+    real, calls = period_export.write_package, []
+    monkeypatch.setattr(period_export, "write_package", lambda *a, **k: calls.append(1) or real(*a, **k))
+    export = PeriodExport(spark, os.path.join(scratch, "state"), os.path.join(scratch, "out"), "T", "day")
+    export.take(spark.createDataFrame([(f"2025010{i % 5}", i) for i in range(20)], SCHEMA), 0)
+    assert len(calls) == 1 and held(spark, os.path.join(scratch, "out")) == {f"2025010{i}": 4 for i in range(5)}
