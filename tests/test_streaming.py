@@ -71,3 +71,14 @@ def test_package_that_becomes_incomplete_is_no_longer_ready(spark, scratch):
     assert arrive("b", 2, "001.002.841.DATA.gz") == []
     assert arrive("c", 3, "001.002.841.VAL") == [("/out/p", check, 2, dt.datetime(2024, 12, 2, 3))]
     assert outbox_watch.read_announced(spark, out).count() == 1
+
+
+def test_many_interfaces_share_few_files(spark, scratch):
+    rows = spark.range(300).selectExpr("concat('I', id) AS interface_name", "'20250101' AS data_date", "0 AS retry",
+                                       "'u' AS uuid", "'1' AS status", "id AS data_row_count", "1L AS n_runs")
+    table = os.path.join(scratch, "status")
+    run_status.upsert_status(spark, table, rows)
+    run_status.upsert_status(spark, table, rows.where("data_row_count < 5").withColumn("retry", F.lit(1)))
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(table) for f in files) <= 32
+    got = {r.interface_name: r.retry for r in run_status.read_status(spark, table).collect()}
+    assert got == {f"I{i}": int(i < 5) for i in range(300)}
