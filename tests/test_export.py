@@ -13,7 +13,7 @@ from tablepack.operators.outbox import list_outbox, package_completeness
 from tablepack.plans import export as ex
 from tablepack.plans import migrate, sink
 from tablepack.plans.store import AuditStore
-from tablepack.sources.tables import read_table, register_tables
+from tablepack.sources.tables import read_table, register_by_period, register_tables
 
 JOB = ex.ExportJob(7, "WTX_T_D_07", "SELECT stat_date, user_id, acc_nbr, arpu FROM user_day WHERE stat_date = ?",
                    "append", "/out/wtx_t_d_07", 2, 1, "user_day")
@@ -184,3 +184,17 @@ def test_a_failing_payload_stops_no_other_of_its_batch(spark, scratch):
                                          "SELECT id FROM missing_table", "SELECT id FROM range(4)"])
     assert [o.n_rows for o in (done[0], done[3])] == [3, 4] and all(isinstance(o, Exception) for o in done[1:3])
     assert store.appended("run_log").count() == 2
+
+
+def test_payloads_of_many_periods_read_their_own_rows_only(spark, scratch, capsys):
+    days = spark.range(60).selectExpr("id", "concat('2025010', id % 3) AS stat_date", "'202501' AS stat_month")
+    days.write.parquet(f"{scratch}/user_day.parquet")
+    days.withColumn("stat_date", F.expr("nullif(stat_date, '20250101')")).write.parquet(f"{scratch}/usage_detail.parquet")
+    register_tables(spark, scratch, ["user_day", "usage_detail"])
+    register_by_period(spark, scratch, f"{scratch}/copies")
+    day = spark.sql("SELECT * FROM user_day WHERE stat_date = 20250102")
+    assert day.columns == days.columns and sorted(r.id for r in day.collect()) == list(range(2, 60, 3))
+    day.explain()
+    assert "20250102" in capsys.readouterr().out.split("PartitionFilters: ")[1].split("]")[0]
+    # A table with rows of no period keeps them.
+    assert spark.table("usage_detail").where("stat_date IS NULL").count() == 20
