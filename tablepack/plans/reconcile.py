@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepack.functions.names import run_of
@@ -77,14 +79,17 @@ def newest_read_back(spark: SparkSession, listing: DataFrame) -> DataFrame:
         F.coalesce("bytes", F.lit(0)).cast("long").alias("n_bytes"), "complete")
 
 
-def content_sums(record: str) -> list:
+def content_sums(record: str) -> dict[str, Column]:
     """Aggregates that tell which records a group holds and how often each, whatever their order.
 
-    Their number and two sums of 64-bit hashes. Sums add up over tasks and
-    files, and unlike an exclusive or they notice records that come twice.
+    Their number and the sums of two 64-bit hashes. Sums add up over tasks and
+    files, and unlike an exclusive or they notice records that come twice. Each
+    hash is summed in three parts, which stay whole numbers of 64 bits for up
+    to 2^41 records.
     """
-    hashes = [F.xxhash64(record), F.xxhash64(F.lit("second"), record)]
-    return [F.count(F.lit(1)).alias("n"), *[F.sum(h.cast("decimal(38,0)")).alias(f"h{i}") for i, h in enumerate(hashes)]]
+    parts = [F.shiftrightunsigned(h, at).bitwiseAND(F.lit((1 << 22) - 1))
+             for h in (F.xxhash64(record), F.xxhash64(F.lit("second"), record)) for at in (0, 22, 44)]
+    return {"n": F.count(F.lit(1)), **{f"h{i}": F.sum(part) for i, part in enumerate(parts)}}
 
 
 def reconcile_contents(spark: SparkSession, expected: DataFrame, listing: DataFrame, store: AuditStore) -> DataFrame:
@@ -98,20 +103,22 @@ def reconcile_contents(spark: SparkSession, expected: DataFrame, listing: DataFr
     appended to the store's content_log, pass or fail.
     """
     newest, files, paths = _newest_files(spark, listing)
+    sums = content_sums("body")
+    named = [total.alias(name) for name, total in sums.items()]
     per_file = data_lines(spark, paths, skip_corrupt=True).withColumn("body", F.col("value").cast("binary")).groupBy(
-        "file_name").agg(*content_sums("body"), F.sum("n_bytes").alias("bytes"))
+        "file_name").agg(*named, F.sum("n_bytes").alias("bytes"))
     stated = F.concat_ws("\t", "file_name", F.coalesce("bytes", F.lit(0)), F.coalesce("n", F.lit(0)))
     agrees = F.coalesce(F.col("val") == F.concat(stated, F.lit("\r\n")), F.lit(False))
     packages = files.join(per_file, "file_name", "left").groupBy("dir", "run").agg(
-        F.bool_and(agrees).alias("val_ok"), *[F.sum(c).alias(f"w_{c}") for c in ("n", "h0", "h1")])
+        F.bool_and(agrees).alias("val_ok"), *[F.sum(c).alias(f"w_{c}") for c in sums])
     written = newest.join(packages, ["dir", "run"], "left")
-    source = expected.groupBy("period").agg(*content_sums("body"))
-    same = [F.coalesce(F.col(c), F.lit(0)) == F.coalesce(F.col(f"w_{c}"), F.lit(0)) for c in ("n", "h0", "h1")]
+    source = expected.groupBy("period").agg(*named)
+    same = [F.coalesce(F.col(c), F.lit(0)) == F.coalesce(F.col(f"w_{c}"), F.lit(0)) for c in sums]
     result = source.join(written, "period", "full").select(
         F.col("interface").alias("interface_name"), "period", F.col("retry").cast("int").alias("retry"),
         F.coalesce("n", F.lit(0)).alias("source_rows"), F.coalesce("w_n", F.lit(0)).alias("written_rows"),
         F.coalesce("val_ok", F.lit(False)).alias("val_ok"),
-        (F.col("interface").isNotNull() & same[0] & same[1] & same[2]).alias("content_ok"))
+        reduce(Column.__and__, same, F.col("interface").isNotNull()).alias("content_ok"))
     # One row for each period: worked out once, logged, and returned.
     rows = [tuple(r) for r in result.collect()]
     checked = spark.createDataFrame(rows, result.schema)

@@ -105,3 +105,9 @@ def test_gbk_loss_counts_code_points(spark):
     df = spark.createDataFrame([("a😀ß",), ("a😀ß",), ("€é",), ("why?😀",), ("plain?",), (None,)], "v string")
     got = {r.value: (r.n_lost, r.n_rows) for r in gbk_unmappable_values(df).collect()}
     assert got == {"a😀ß": (2, 2), "why?😀": (1, 1)}
+
+
+def test_decimals_of_up_to_six_places_read_the_same_by_cast_and_by_format(spark):
+    rows = spark.sql("SELECT CAST(v AS DECIMAL(12, 6)) AS v FROM VALUES (0), (0.000001), (-0.5), (123456.7) AS t(v)")
+    text = [tuple(r) for r in rows.select(rn.field_text(F.col("v"), rows.schema["v"].dataType), F.format_string("%s", "v")).collect()]
+    assert len(text) == 4 and all(a == b for a, b in text)

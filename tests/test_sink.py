@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablepack.plans import sink
 from tablepack.plans.sink import write_package
-from tablepack.sources.package import data_file_counts, package_scan
+from tablepack.sources.package import data_file_counts, data_lines, package_scan
 
 FIVE = [(1, "zhangsan"), (2, "lisi"), (3, "zhangsan"), (4, "zhangsan"), (2, "zhangsan")]
 NAMES = (
@@ -240,3 +241,10 @@ def test_records_pass_straight_into_their_files(spark, scratch, monkeypatch):
     result = write_package(spark.range(500).selectExpr("id"), f"{scratch}/p", "T", "20250101", 0, cap=400)
     lines = spark.read.option("lineSep", "\r\n").text(result.data_paths)
     assert len(result.files) > 3 and sorted(int(r.value) for r in lines.collect()) == list(range(500))
+
+
+def test_packages_of_one_file_each_need_no_layout(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sink, "floor_div", lambda *args: pytest.fail("records were placed one by one"))
+    result = write_package(spark.range(500), scratch, "T", "20250101", 0, created="20250102", write_tasks=4)
+    assert [(f.file_id, f.n_rows, f.n_bytes) for f in result.files] == [(1, 500, 10 * 3 + 90 * 4 + 400 * 5)]
+    assert sorted(int(r.value) for r in data_lines(spark, result.data_paths).collect()) == list(range(500))
